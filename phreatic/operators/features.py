@@ -31,6 +31,7 @@ from phreatic.schema import (
     STATION_FEATURE_COLUMNS,
     STATION_LATITUDE,
     STATION_LONGITUDE,
+    TARGET,
     USAGE_SLOTS,
     VOLUME_SLOTS,
 )
@@ -159,7 +160,7 @@ def feature_matrix(df: DataFrame, tables: dict, keep: list[str] | None = None, w
 class FeatureBlocks(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Projects weather-filled readings onto the feature-matrix columns, keeping the key.
 
-    Any label column present is carried along, so the same stage serves training and
+    The key, the target and any label, split or fold column present are carried along, so the same stage serves training and
     scoring.
     """
 
@@ -167,5 +168,5 @@ class FeatureBlocks(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        keep = [c for c in (KEY, "label_code", "split", "fold") if c in dataset.columns]
+        keep = [c for c in (KEY, TARGET, "label_code", "split", "fold") if c in dataset.columns]
         return _select(dataset, feature_columns(), keep)
