@@ -86,6 +86,21 @@ def _fit_holdout(spark: SparkSession, name: str, folder: str, classifier, exclud
     return out
 
 
+def preprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Design matrix of the labelled readings, state learned on the 'train' rows.
+
+    One row per distinct labelled reading: its split, label code and design vector as an
+    array, numbers first (median-filled), then one-hot text columns (mode-filled).
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    df, _labels = _labelled(spark, folder)
+    split = _split(spark, df)
+    stages = models.classification_pipeline(models.random_forest(1, 1, SEED)).getStages()[:-1]
+    prep = Pipeline(stages=stages).fit(split.filter(F.col("split") == "train"))
+    return prep.transform(split).select(KEY, "split", LABEL, vector_to_array(models.FEATURES).alias("design"))
+
+
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Forest of 100 trees behind the standard preprocessing, judged on validation rows."""
     return _fit_holdout(spark, "random_forest", folder, models.random_forest(100, None, SEED))
