@@ -221,35 +221,62 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str], absolute: bool = Fa
     """Pearson r of every ordered pair, diagonal included, over rows where both are present.
 
     NULL with fewer than two such rows or when either column is constant on them. All
-    pairs come from one aggregation of co-moments.
+    pairs come from masked sums (count, sums, sums of squares and cross products over the
+    rows where both are present), assembled into r on the result row. Pairs are
+    aggregated in chunks of ``PAIRS_PER_PASS`` so each generated aggregate stays small;
+    the chunks read the same input plan, whose shuffle is computed once and reused. The
+    expressions are written as SQL text, so building the plan costs one call per chunk.
     """
     cols = list(columns)
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    parts = [
+        _correlation_chunk(df, cols, pairs[k : k + PAIRS_PER_PASS], absolute)
+        for k in range(0, len(pairs), PAIRS_PER_PASS)
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+PAIRS_PER_PASS = 40
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _correlation_chunk(df: DataFrame, cols: list[str], pairs: list[tuple[int, int]], absolute: bool) -> DataFrame:
+    x = [f"CAST({_quote(c)} AS DOUBLE)" for c in cols]
+    aggs = []
     for i, j in pairs:
-        x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
+        both = f"({x[i]} IS NOT NULL AND {x[j]} IS NOT NULL)"
+        xi, xj = f"IF({both}, {x[i]}, NULL)", f"IF({both}, {x[j]}, NULL)"
         aggs += [
-            F.regr_sxy(y, x).alias(f"xy_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"xx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"yy_{i}_{j}"),
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
+            f"count_if({both}) AS n_{i}_{j}",
+            f"sum({xi}) AS si_{i}_{j}",
+            f"sum({xj}) AS sj_{i}_{j}",
+            f"sum({xi} * {xi}) AS sii_{i}_{j}",
+            f"sum({xj} * {xj}) AS sjj_{i}_{j}",
+            f"sum({xi} * {xj}) AS sij_{i}_{j}",
         ]
-    row = df.agg(*aggs)
+    row = df.selectExpr(*[_quote(c) for c in cols]).agg(*[F.expr(a) for a in aggs])
     structs = []
     for i, j in pairs:
-        denom = F.sqrt(F.col(f"xx_{i}_{j}") * F.col(f"yy_{i}_{j}"))
-        r = F.when(
-            (F.col(f"n_{i}_{j}") >= 2) & (F.col(f"xx_{i}_{j}") > 0) & (F.col(f"yy_{i}_{j}") > 0),
-            F.try_divide(F.col(f"xy_{i}_{j}"), denom),
-        )
-        # Rounding error can push |r| a hair past 1.
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        n, si, sj = f"CAST(n_{i}_{j} AS DOUBLE)", f"si_{i}_{j}", f"sj_{i}_{j}"
+        cxx = f"(sii_{i}_{j} - {si} * {si} / {n})"
+        cyy = f"(sjj_{i}_{j} - {sj} * {sj} / {n})"
+        cxy = f"(sij_{i}_{j} - {si} * {sj} / {n})"
+        # A constant column leaves only rounding noise in its centred sum of squares;
+        # rounding can also push |r| a hair past 1, so present values are clamped.
+        valid = f"({n} >= 2 AND {cxx} > 1e-12 * sii_{i}_{j} AND {cyy} > 1e-12 * sjj_{i}_{j})"
+        r = f"IF({valid}, greatest(-1.0D, least(1.0D, try_divide({cxy}, sqrt({cxx} * {cyy})))), CAST(NULL AS DOUBLE))"
         if absolute:
-            r = F.abs(r)
-        structs.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), r.alias("r")))
+            r = f"abs({r})"
+        structs.append(f"struct('{cols[i]}' AS column_a, '{cols[j]}' AS column_b, {r} AS r)")
         if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"), r.alias("r")))
-    return _long(row, structs)
+            structs.append(f"struct('{cols[j]}' AS column_a, '{cols[i]}' AS column_b, {r} AS r)")
+    return row.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def schema_listing(schema: T.StructType) -> list[tuple[int, str, str]]:
