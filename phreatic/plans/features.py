@@ -36,12 +36,15 @@ def _readings(spark: SparkSession, folder: str, columns: list[str] | None = None
 
 
 WEATHER_INPUT = [KEY, *METEO_COLUMNS]
+# Weather columns the gap filling and the weather block use (the block drops the others,
+# except the amplitude, which the temperature identity needs).
+WEATHER_USED = [KEY, *[c for c in METEO_COLUMNS if c not in WEATHER_DROPPED or c == "meteo_amplitude_tn_tx"]]
 WITHDRAWAL_INPUT = [*VOLUME_SLOTS, OTHER_VOLUME, *USAGE_SLOTS, *SITE_LONGITUDES, *SITE_LATITUDES, *MODE_SLOTS]
-FEATURE_INPUT = [KEY, *METEO_COLUMNS, *STATION_FEATURE_COLUMNS, *WITHDRAWAL_INPUT, MEASUREMENT_DATE]
+FEATURE_INPUT = [*WEATHER_USED, *STATION_FEATURE_COLUMNS, *WITHDRAWAL_INPUT, MEASUREMENT_DATE]
 
 
 def _tables(spark: SparkSession, folder: str) -> dict:
-    return impute.fit_weather_tables(_readings(spark, folder, WEATHER_INPUT))
+    return impute.fit_weather_tables(_readings(spark, folder, WEATHER_USED))
 
 
 def fill_temperature_identity(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,26 +65,26 @@ def weather_bin_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_binned_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature gaps filled from their (tmin, tmax) range cell."""
-    df = _readings(spark, folder, WEATHER_INPUT)
+    df = _readings(spark, folder, WEATHER_USED)
     return impute.apply_weather_tables(df, _tables(spark, folder)).select(KEY, impute.TEMP_AVG)
 
 
 def fill_snow_flag_vote(spark: SparkSession, folder: str) -> DataFrame:
     """Snow-flag gaps filled by the vote of their (frost, tmax) range cell."""
-    df = _readings(spark, folder, WEATHER_INPUT)
+    df = _readings(spark, folder, WEATHER_USED)
     return impute.fill_snow_flag(df, _tables(spark, folder)).select(KEY, impute.IF_SNOW)
 
 
 def zero_snow_depths(spark: SparkSession, folder: str) -> DataFrame:
     """Snow depths set to 0 wherever the filled snow flag is 0."""
-    df = _readings(spark, folder, WEATHER_INPUT)
+    df = _readings(spark, folder, WEATHER_USED)
     flagged = impute.zero_snow_depths(impute.fill_snow_flag(df, _tables(spark, folder)))
     return flagged.select(KEY, impute.IF_SNOW, *impute.SNOW_DEPTHS)
 
 
 def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     """Weather block: 22 columns in, 17 out, gaps filled through the cascade."""
-    return feat.weather_features(_readings(spark, folder, WEATHER_INPUT), _tables(spark, folder))
+    return feat.weather_features(_readings(spark, folder, WEATHER_USED), _tables(spark, folder))
 
 
 def station_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +178,7 @@ def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_repair_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Weather-only repair: keep rows with every driver present, fill, keep complete rows."""
-    df = impute.fill_temperature_identity(_readings(spark, folder, WEATHER_INPUT))
+    df = impute.fill_temperature_identity(_readings(spark, folder, WEATHER_USED))
     df = df.drop(*WEATHER_DROPPED).na.drop(subset=list(impute.WEATHER_DRIVERS))
     tables = impute.fit_weather_tables(df.withColumn(impute.AMPLITUDE, F.lit(None).cast("double")))
     filled = impute.apply_weather_tables(df.withColumn(impute.AMPLITUDE, F.lit(None).cast("double")), tables)

@@ -59,12 +59,14 @@ def distinct_rows(df: DataFrame, key: str = KEY) -> DataFrame:
     """One row per key. Rows sharing a key are exact copies, so whole-row ``distinct`` is
     the same as keeping one row per key.
 
-    Whole-row distinct is a hash aggregate with no aggregate buffers, combined map-side, so
-    it stays on the fast hash path even with text columns (``dropDuplicates`` on the key
-    would keep ``first`` of every text column and fall back to a sort-based aggregate).
-    Catalyst pushes later projections below it, so only needed columns are shuffled.
+    Rows are hash-partitioned on the key alone, which already places copies together, so
+    the whole-row distinct after it needs no second exchange and hashes one column, not
+    all of them. It is a hash aggregate with no aggregate buffers, so it stays on the fast
+    hash path even with text columns (``dropDuplicates`` on the key would keep ``first``
+    of every text column and fall back to a sort-based aggregate). Project the needed
+    columns before calling it: Catalyst cannot prune columns below a distinct.
     """
-    return df.distinct()
+    return df.repartition(key).distinct()
 
 
 def distinct_well_readings(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
