@@ -66,16 +66,18 @@ def lag_columns(
 def backfill_columns(df: DataFrame, station: Sequence[str], day: str, columns: Sequence[str], key: str = KEY) -> DataFrame:
     """Replaces gaps with the first present value at a later row of the same station."""
     station = list(station)
-    following = Window.partitionBy(*station, day).orderBy(key).rowsBetween(0, Window.unboundedFollowing)
+    # "First present value at or after this row" is the last present value of a growing
+    # frame in descending order, which Spark evaluates in one pass per partition.
+    at_or_after = Window.partitionBy(*station, day).orderBy(F.col(key).desc()).rowsBetween(Window.unboundedPreceding, 0)
     inside = df.select(
         *[c for c in df.columns if c not in columns],
-        *[F.first(F.col(c), ignorenulls=True).over(following).alias(c) for c in columns],
+        *[F.last(F.col(c), ignorenulls=True).over(at_or_after).alias(c) for c in columns],
     )
     # Per bucket, its first present value of each column: one small row per (station, day).
     firsts = inside.filter(F.col("_rn") == 1).select(*station, day, *columns)
-    later = Window.partitionBy(*station).orderBy(day).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*station).orderBy(F.col(day).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select(
-        *station, day, *[F.first(F.col(c), ignorenulls=True).over(later).alias(f"_next__{c}") for c in columns]
+        *station, day, *[F.last(F.col(c), ignorenulls=True).over(later).alias(f"_next__{c}") for c in columns]
     )
     joined = inside.join(carry, on=[*station, day], how="left")
     return joined.select(
