@@ -184,3 +184,18 @@ def weather_repair_notebook(spark: SparkSession, folder: str) -> DataFrame:
     filled = impute.apply_weather_tables(df.withColumn(impute.AMPLITUDE, F.lit(None).cast("double")), tables)
     out = filled.select(KEY, *feat.WEATHER_FEATURES)
     return out.na.drop()
+
+
+def merged_feature_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Station, withdrawal and seasonality blocks stored as separate tables, merged back.
+
+    Each block keeps a different share of rows (by key remainder), so the full outer merge
+    keeps every key of any block, with NULL where a block has none.
+    """
+    from phreatic.operators.relational import merge_blocks
+
+    df = _readings(spark, folder, FEATURE_INPUT)
+    station = feat.station_features(df).filter(F.col(KEY) % 2 == 0)
+    withdrawal = feat.withdrawal_features(df).filter(F.col(KEY) % 3 != 0)
+    seasonality = feat.seasonality_features(df)
+    return merge_blocks([station, withdrawal, seasonality], how="full")

@@ -22,3 +22,18 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The key and the 22 weather columns of every distinct valid reading."""
     return csv_delivery_ingest(spark, folder).select(KEY, *METEO_COLUMNS)
+
+
+def readings_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labelled readings written as headed CSV below the shared folder and read
+    back with the fixed schema; equals the distinct readings, NaN read back as NULL."""
+    import os
+
+    from phreatic.schema import READINGS_SCHEMA
+    from phreatic.session import fingerprint, shared_path
+    from phreatic.sources.csv_files import read_csv, write_csv
+    from phreatic.sources.tables import distinct_well_readings
+
+    path = shared_path(spark, "csv", fingerprint(os.path.abspath(folder)), "well_readings")
+    write_csv(distinct_well_readings(spark, folder), path)
+    return read_csv(spark, path, READINGS_SCHEMA, na_tokens=())

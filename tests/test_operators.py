@@ -236,3 +236,26 @@ def test_nan_is_missing(spark, column):
     from phreatic.sources.tables import normalize_missing
 
     assert normalize_missing(df).first()[column] is None
+
+
+def test_merge_blocks_and_prefix(spark):
+    from phreatic.operators.relational import head_rows, key_prefix, merge_blocks
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "row_index long, a string")
+    b = spark.createDataFrame([(2, 5.0), (3, 6.0)], "row_index long, b double")
+    assert merge_blocks([a, b], "inner").count() == 1
+    assert merge_blocks([a, b], "left").count() == 2
+    assert merge_blocks([a, b], "full").count() == 3
+    keys = spark.range(0, 1000).withColumnRenamed("id", "row_index")
+    assert sorted(r[0] for r in key_prefix(keys, 10).collect()) == list(range(10))
+    assert [r[0] for r in head_rows(keys, 3).collect()] == [0, 1, 2]
+
+
+def test_csv_round_trip(spark, tiny):
+    from phreatic.plans.ingest import readings_csv_round_trip
+    from phreatic.sources.tables import distinct_well_readings
+
+    back = readings_csv_round_trip(spark, tiny)
+    original = distinct_well_readings(spark, tiny)
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0
