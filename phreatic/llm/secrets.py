@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.llm.spans import count_kind, span_text
 from phreatic.session import fingerprint, shared_path
 from phreatic.sources.tables import table_path
 
@@ -129,18 +130,10 @@ def redact_secrets(documents: DataFrame, ledger: str, mark: str = "[secret]") ->
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in clean.columns else clean
 
 
-def span_text(spans: F.Column) -> F.Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-
-
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per kind, the spans and their digest."""
     documents = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
     found = secret_findings(documents, "doc_id", shared_path(spark, "secrets", uuid4().hex))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS
-    ]
+    counts = [count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in KINDS]
     spans = span_text(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
