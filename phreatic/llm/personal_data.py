@@ -125,15 +125,16 @@ def trusted_labels(values: DataFrame, settings: Bootstrap) -> DataFrame:
     A label scores the mean of its distinct values, one unknown value added; a value that no
     pattern knows scores as its best label did in the round before.
     """
-    edges = stored(values.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("known")))
+    pairs = values.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("known"))
+    # A label with too few known values can never be trusted, so its values are not looked at.
+    supported = pairs.groupBy("label").agg(F.sum("known").alias("known_values"))
+    edges = stored(pairs.join(supported.where(F.col("known_values") >= settings.least_known), "label", "left_semi"))
     scored = edges.withColumn("score", F.col("known"))
     labels = None
     for _ in range(settings.rounds):
         labels = stored(
             scored.groupBy("label")
-            .agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum("known").alias("known_values"))
-            .where(F.col("known_values") >= settings.least_known)
-            .select("label", "confidence")
+            .agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
         )
         best = edges.join(labels, "label").groupBy("value").agg(F.max("confidence").alias("best"))
         scored = edges.join(best, "value", "left").withColumn(
