@@ -10,8 +10,9 @@ Documents with the same shingles count as one. The others are joined in a metric
 3. A document on a boundary is copied into every region that holds a document with which it
    shares a rare shingle, so each possible link lies inside some region.
 4. In a region, documents within the radius of the pivot are connected through it. Only the
-   outliers are compared with the rest, where the triangle inequality leaves a chance. Large
-   regions are split into parts, each with the pivot and the outliers.
+   outliers become pivots themselves, one after the other, until all are connected or
+   compared; the triangle inequality rules out the far ones. Large regions are split into parts,
+   each with the pivot and the outliers.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.llm.repeats import WINDOWS_TOGETHER, _pack, _runs, first_owners
+from phreatic.llm.repeats import PACKED, WINDOWS_TOGETHER, _runs, first_owners, pack, packed_batch, unpack
 from phreatic.llm.storage import stored, written
 from phreatic.llm.words import hash_words, mix
 from phreatic.sources.tables import table_path
@@ -35,9 +36,6 @@ PERCENT = 75
 #: Documents of one region that a task compares together.
 PART_DOCUMENTS = 2_000
 
-_PACKED = "bucket int, settled boolean, owners binary, counts binary, edges binary"
-
-
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, size of each text's set, and the distinct shingle hashes by text, ascending.
 
@@ -93,12 +91,9 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
         starts = _runs(edges)
         together = np.repeat(np.diff(np.append(starts, len(edges))) > 1, np.diff(np.append(starts, len(edges))))
         sent = owners == first
-        rows = _pack((edges[sent] % np.uint64(buckets)).astype(np.int64), owners[sent], edges[sent], False)
-        rows += _pack(owners[together] % buckets, owners[together], edges[together], True)
-        kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
-        names = ["bucket", "settled", "owners", "counts", "edges"]
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-        return pa.record_batch(columns, names=names)
+        rows = pack((edges[sent] % np.uint64(buckets)).astype(np.int64), owners[sent], edges[sent], False)
+        rows += pack(owners[together] % buckets, owners[together], edges[together], True)
+        return packed_batch(rows)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -116,32 +111,27 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
             yield ask(found)
 
     def count(group: pa.Table) -> pa.Table:
-        totals = []
-        for settled in (True, False):
-            rows = group.filter(pc.equal(group.column("settled"), settled))
-            if not rows.num_rows:
-                continue
-            owners, counts = (
-                np.concatenate([np.frombuffer(cell.as_buffer(), dtype=kind) for cell in rows.column(name)])
-                for name, kind in (("owners", np.int64), ("counts", np.int32))
-            )
-            if settled:
-                totals.append((owners, counts.astype(np.int64)))
-                continue
-            edges = np.concatenate([np.frombuffer(cell.as_buffer(), dtype=np.uint64) for cell in rows.column("edges")])
-            edges, owners, _ = first_owners(edges, np.repeat(owners, counts))
-            starts = _runs(edges)
-            sizes = np.diff(np.append(starts, len(edges)))
-            shared = owners[np.repeat(sizes > 1, sizes)]
-            totals.append((shared, np.ones(len(shared), dtype=np.int64)))
-        owners, counts = map(np.concatenate, zip(*totals, strict=True))
+        """Repeats of each set, packed by set: the owners and their counts, without the shingles."""
+        _, known = unpack(group.filter(group.column("settled")))
+        edges, owners, _ = first_owners(*unpack(group.filter(pc.invert(group.column("settled")))))
+        starts = _runs(edges) if len(edges) else np.empty(0, dtype=np.int64)
+        sizes = np.diff(np.append(starts, len(edges)))
+        owners = np.concatenate([known, owners[np.repeat(sizes > 1, sizes)]])
+        packed = pack(owners % buckets, owners, np.zeros(len(owners), dtype=np.uint64), True)
+        return pa.Table.from_batches([packed_batch([(*row[:4], b"") for row in packed])])
+
+    def add(group: pa.Table) -> pa.Table:
+        owners, counts = (
+            np.concatenate([np.frombuffer(cell.as_buffer(), dtype=kind) for cell in group.column(name)])
+            for name, kind in (("owners", np.int64), ("counts", np.int32))
+        )
         found, inverse = np.unique(owners, return_inverse=True)
         sums = np.bincount(inverse, counts, len(found)).astype(np.int64)
         return pa.table([pa.array(found), pa.array(sums)], names=["set_id", "repeats"])
 
-    packed = documents.select("text").mapInArrow(collect, _PACKED)
-    counted = packed.groupBy("bucket").applyInArrow(count, "set_id long, repeats long")
-    return counted.groupBy("set_id").agg(F.sum("repeats").alias("repeats"))
+    packed = documents.select("text").mapInArrow(collect, PACKED)
+    counted = packed.groupBy("bucket").applyInArrow(count, PACKED)
+    return counted.groupBy("bucket").applyInArrow(add, "set_id long, repeats long")
 
 
 def _sets(documents: DataFrame) -> DataFrame:
@@ -234,18 +224,29 @@ def _near_pivot(group: pa.Table) -> pa.Table:
 
 
 def _outlier_links(group: pa.Table) -> pa.Table:
-    """Links of a part's outliers, to one document of the pivot's circle and to each other."""
+    """Links that connect a part's outliers with each other and with the pivot's circle.
+
+    Documents become pivots in turn. When those that have not been one are all connected, every
+    link between different components has been seen, and the rest need no comparison.
+    """
     region = _Region(group)
     linked, distance = group.column("linked").to_numpy(), group.column("distance").to_numpy()
+    component = np.where(linked, -1, np.arange(len(linked)))
+    waiting = np.ones(len(linked), dtype=bool)
     left, right = [], []
-    for i in np.flatnonzero(~linked):
-        near = np.abs(distance - distance[i]) <= 1 - PERCENT / 100 + 1e-9
-        found = region.linked(region.cells[i])[0] & near
-        circle, others = np.flatnonzero(found & linked)[:1], np.flatnonzero(found & ~linked)
-        others = others[others > i]
-        for j in (*circle, *others):
-            left.append(region.ids[i])
-            right.append(region.ids[j])
+    while waiting.any():
+        names, counts = np.unique(component[waiting], return_counts=True)
+        rest = np.flatnonzero(waiting & (component != names[counts.argmax()]))
+        if not len(rest):
+            break
+        pivot = rest[0]
+        waiting[pivot] = False
+        near = np.abs(distance - distance[pivot]) <= 1 - PERCENT / 100 + 1e-9
+        found = np.flatnonzero(region.linked(region.cells[pivot])[0] & near & (component != component[pivot]))
+        merged, first = np.unique(component[found], return_index=True)
+        left += [region.ids[pivot]] * len(first)
+        right += region.ids[found[first]].tolist()
+        component[np.isin(component, merged)] = component[pivot]
     return pa.table([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
 

@@ -6,7 +6,8 @@ maximal paths, which are runs of consecutive windows at known positions, and the
 
 Edges travel as packed arrays of 64-bit hashes, grouped by document. Each task first settles the
 edges that meet within its own rows, so an edge that very many documents hold is asked for once
-a task and not once a document.
+a task and not once a document. Answers return packed by document too. A task holds one shuffle
+partition of texts, so ``spark.sql.shuffle.partitions`` must grow with the input.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +30,9 @@ WINDOW_WORDS = 13
 #: Windows that a task settles together; bounds its memory.
 WINDOWS_TOGETHER = 2_000_000
 
-_PACKED = "bucket int, settled boolean, owners binary, counts binary, edges binary"
-_REMOVED = "owner long, edges binary"
+PACKED = "bucket int, settled boolean, owners binary, counts binary, edges binary"
+_NAMES = ["bucket", "settled", "owners", "counts", "edges"]
+_KINDS = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -49,7 +52,7 @@ def first_owners(edges: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return edges, owners, np.repeat(owners[starts], np.diff(np.append(starts, len(edges))))
 
 
-def _pack(buckets: np.ndarray, owners: np.ndarray, edges: np.ndarray, settled: bool) -> list[tuple]:
+def pack(buckets: np.ndarray, owners: np.ndarray, edges: np.ndarray, settled: bool) -> list[tuple]:
     """One row a bucket: its owners, how many edges each has, and the edges."""
     if not len(edges):
         return []
@@ -66,19 +69,32 @@ def _pack(buckets: np.ndarray, owners: np.ndarray, edges: np.ndarray, settled: b
     return rows
 
 
-def shared_edges(documents: DataFrame, words: int) -> DataFrame:
-    """Packed edges of each document that a document with a smaller id has too: owner, edges."""
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``pack`` as an Arrow batch."""
+    columns = zip(*rows, strict=True) if rows else [[]] * len(_KINDS)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, _KINDS, strict=True)], names=_NAMES)
+
+
+def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Edges and their owners."""
+    if not rows.num_rows:
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    owners, counts, edges = (
+        np.concatenate([np.frombuffer(cell.as_buffer(), dtype=kind) for cell in rows.column(name)])
+        for name, kind in (("owners", np.int64), ("counts", np.int32), ("edges", np.uint64))
+    )
+    return edges, np.repeat(owners, counts)
+
+
+def shared_edges(documents: DataFrame, words: int, buckets: int) -> DataFrame:
+    """Edges of each document that a document with a smaller id has too, packed by ``owner % buckets``."""
 
     def ask(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         edges, owners, first = first_owners(*map(np.concatenate, zip(*found, strict=True)))
         later = owners > first
-        rows = _pack((edges[~later] % np.uint64(buckets)).astype(np.int64), owners[~later], edges[~later], False)
-        rows += _pack(owners[later] % buckets, owners[later], edges[later], True)
-        kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
-        columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-        names = ["bucket", "settled", "owners", "counts", "edges"]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+        rows = pack((edges[~later] % np.uint64(buckets)).astype(np.int64), owners[~later], edges[~later], False)
+        rows += pack(owners[later] % buckets, owners[later], edges[later], True)
+        return packed_batch(rows)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -95,31 +111,14 @@ def shared_edges(documents: DataFrame, words: int) -> DataFrame:
             yield ask(found)
 
     def settle(group: pa.Table) -> pa.Table:
-        parts = []
-        for settled in (True, False):
-            rows = group.filter(pa.compute.equal(group.column("settled"), settled))
-            if not rows.num_rows:
-                continue
-            owners, counts, edges = (
-                np.concatenate([np.frombuffer(cell.as_buffer(), dtype=kind) for cell in rows.column(name)])
-                for name, kind in (("owners", np.int64), ("counts", np.int32), ("edges", np.uint64))
-            )
-            owners = np.repeat(owners, counts)
-            if not settled:
-                edges, owners, first = first_owners(edges, owners)
-                edges, owners = edges[owners > first], owners[owners > first]
-            order = np.argsort(owners, kind="stable")
-            edges, owners = edges[order], owners[order]
-            starts = _runs(owners) if len(owners) else order
-            offsets = pa.array(np.append(starts, len(owners)).astype(np.int64) * 8, pa.int64())
-            packed = pa.Array.from_buffers(
-                pa.large_binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(edges.tobytes())]
-            )
-            parts.append(pa.table([pa.array(owners[starts]), packed.cast(pa.binary())], names=["owner", "edges"]))
-        return pa.concat_tables(parts)
+        known = unpack(group.filter(group.column("settled")))
+        edges, owners, first = first_owners(*unpack(group.filter(pc.invert(group.column("settled")))))
+        later = owners > first
+        edges, owners = np.concatenate([known[0], edges[later]]), np.concatenate([known[1], owners[later]])
+        return pa.Table.from_batches([packed_batch(pack(owners % buckets, owners, edges, True))])
 
     rows = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(collect, _PACKED).groupBy("bucket").applyInArrow(settle, _REMOVED)
+    return rows.mapInArrow(collect, PACKED).groupBy("bucket").applyInArrow(settle, PACKED)
 
 
 def remove_repeats(documents: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
@@ -129,37 +128,45 @@ def remove_repeats(documents: DataFrame, words: int = WINDOW_WORDS) -> DataFrame
     are joined by one space. Windows are judged on the input, not on what is left. A row
     without a doc_id loses nothing and takes nothing from others; a NULL text becomes empty.
     """
-    removed = shared_edges(documents, words).groupBy("owner").agg(F.collect_list("edges").alias("shared"))
-    others = [name for name in documents.columns if name not in ("text", "n_words", "spans")]
-    joined = documents.select(*others, "text").join(removed, F.col("doc_id") == F.col("owner"), "left").drop("owner")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    removed = shared_edges(documents, words, buckets)
+    others = [name for name in documents.columns if name not in ("text", "n_words", "spans", "row_bucket")]
+    bucket = F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(buckets)), F.lit(0)).cast("int")
+    rows = documents.select(*others, "text", bucket.alias("row_bucket"))
+
+    def cut(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        edges, owners = unpack(answers)
+        order = np.argsort(owners, kind="stable")
+        edges, owners = edges[order], owners[order]
+        doc_ids, texts = batch.column("doc_id").cast(pa.int64()), batch.column("text")
+        known = pc.fill_null(doc_ids, 0).to_numpy()
+        ends = np.where(doc_ids.is_valid(), np.searchsorted(owners, known, "right"), 0)
+        starts = np.where(doc_ids.is_valid(), np.searchsorted(owners, known), 0)
+        kept, counts, spans = [], [], []
+        for row in range(batch.num_rows):
+            found = (texts[row].as_py() or "").encode().split()
+            counts.append(len(found))
+            spans.append([])
+            if ends[row] > starts[row]:
+                column = pa.array([texts[row].as_py()], pa.string())
+                hashes = np.concatenate([w.windows(words)[0] for w in hash_words(column)])
+                repeated = np.flatnonzero(np.isin(hashes[: len(found) - words + 1], edges[starts[row] : ends[row]]))
+                depth = np.zeros(len(found) + 1, dtype=np.int64)
+                np.add.at(depth, repeated, 1)
+                np.add.at(depth, repeated + words, -1)
+                gone = np.cumsum(depth) > 0
+                turns = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8))).tolist()
+                spans[-1] = [{"start": a, "end": b} for a, b in zip(turns[::2], turns[1::2], strict=True)]
+                found = list(compress(found, ~gone[:-1]))
+            kept.append(b" ".join(found).decode())
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
-            shared, texts = batch.column("shared"), batch.column("text")
-            kept, counts, spans = [], [], []
-            for row in range(batch.num_rows):
-                found = (texts[row].as_py() or "").encode().split()
-                counts.append(len(found))
-                spans.append([])
-                if shared[row].is_valid:
-                    edges = np.frombuffer(b"".join(shared[row].as_py()), dtype=np.uint64)
-                    hashes = np.concatenate([w.windows(words)[0] for w in hash_words(texts.slice(row, 1))])
-                    starts = np.flatnonzero(np.isin(hashes[: len(found) - words + 1], edges))
-                    depth = np.zeros(len(found) + 1, dtype=np.int64)
-                    np.add.at(depth, starts, 1)
-                    np.add.at(depth, starts + words, -1)
-                    gone = np.cumsum(depth) > 0
-                    turns = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)))
-                    spans[-1] = [{"start": a, "end": b} for a, b in zip(turns[::2].tolist(), turns[1::2].tolist(), strict=True)]
-                    found = list(compress(found, ~gone[:-1]))
-                kept.append(b" ".join(found).decode())
-            columns = [*(batch.column(name) for name in others)]
-            columns += [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(spans, kind)]
-            yield pa.record_batch(columns, names=[*others, "text", "n_words", "spans"])
+        columns = [*(batch.column(name) for name in others)]
+        columns += [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(spans, kind)]
+        return pa.table(columns, names=[*others, "text", "n_words", "spans"])
 
     added = T._parse_datatype_string("text string, n_words long, spans array<struct<start:int,end:int>>").fields
-    return joined.mapInArrow(cut, T.StructType([*(documents.schema[name] for name in others), *added]))
+    schema = T.StructType([*(documents.schema[name] for name in others), *added])
+    return rows.groupBy("row_bucket").cogroup(removed.groupBy("bucket")).applyInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
