@@ -5,8 +5,8 @@ Documents with the same shingles count as one. The others are joined in a metric
 1. Of two linked documents, the lower halves of their sets (by hash) must agree to a known
    extent. Documents whose lower half is mostly their own link to nothing and drop out.
 2. Linked documents share one of each set's rarest shingles. Every such shingle is a small
-   region of its own; its first document is a pivot candidate, and each document belongs to
-   the region of the pivot it shares most rare shingles with.
+   region of its own with one document as pivot. Each document belongs to the pivot that it
+   shares most rare shingles with, and small regions merge into that of their pivot's pivot.
 3. A document on a boundary is copied into every region that holds a document with which it
    shares a rare shingle, so each possible link lies inside some region.
 4. In a region, documents within the radius of the pivot are connected through it. Only the
@@ -178,14 +178,20 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
 def _regions(cells: DataFrame) -> DataFrame:
     """(doc_id, pivot) for each region a document belongs or is copied to."""
     pivots = cells.groupBy("hash").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
-    nearest = (
+    others = F.struct(F.col("doc_id") != F.col("pivot"), "shared", "pivot")
+    homes = stored(
         cells.join(pivots, "hash")
         .groupBy("doc_id", "pivot")
         .agg(F.count("*").alias("shared"))
         .groupBy("doc_id")
-        .agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
+        .agg(F.max_by("pivot", others).alias("pivot"), F.lit(True).alias("moved"))
     )
-    homes = stored(nearest)
+    # A pivot's hash is below its document's, so following pivots of pivots ends at one document.
+    while homes.where("moved").count():
+        upper = homes.select(F.col("doc_id").alias("pivot"), F.col("pivot").alias("upper"))
+        followed = homes.join(upper, "pivot")
+        homes = stored(followed.select("doc_id", F.col("upper").alias("pivot"), (F.col("upper") != F.col("pivot")).alias("moved")))
+    homes = homes.drop("moved")
     meeting = cells.join(homes, "doc_id").select("hash", "pivot").distinct()
     return cells.join(meeting, "hash").select("doc_id", "pivot").union(homes).distinct()
 
@@ -196,19 +202,18 @@ class _Region:
     def __init__(self, group: pa.Table) -> None:
         self.ids = group.column("doc_id").to_numpy()
         self.sizes = group.column("size").to_numpy().astype(np.int64)
-        cells = [np.frombuffer(cell.as_buffer(), dtype=np.uint64) for cell in group.column("hashes")]
-        self.cells, self.hashes = cells, np.concatenate(cells)
-        self.owners = np.repeat(np.arange(len(cells)), self.sizes)
-
-    def shared(self, wanted: np.ndarray) -> np.ndarray:
-        """Shingles that each set has in common with ``wanted``."""
-        at = np.minimum(np.searchsorted(wanted, self.hashes), len(wanted) - 1)
-        return np.bincount(self.owners[wanted[at] == self.hashes], minlength=len(self.ids))
-
-    def linked(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which sets link to ``wanted``, and their distances to it."""
-        both = self.shared(wanted)
-        union = self.sizes + len(wanted) - both
+        hashes = np.concatenate([np.frombuffer(cell.as_buffer(), dtype=np.uint64) for cell in group.column("hashes")])
+        distinct, self.numbers = np.unique(hashes, return_inverse=True)
+        self.ends = np.cumsum(self.sizes)
+        self.wanted = np.zeros(len(distinct), dtype=np.int32)
+
+    def linked(self, one: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which sets link to set ``one``, and their distances to it."""
+        own = self.numbers[self.ends[one] - self.sizes[one] : self.ends[one]]
+        self.wanted[own] = 1
+        both = np.add.reduceat(self.wanted[self.numbers], self.ends - self.sizes)
+        self.wanted[own] = 0
+        union = self.sizes + self.sizes[one] - both
         return 100 * both >= PERCENT * union, 1 - both / union
 
 
@@ -216,7 +221,7 @@ def _near_pivot(group: pa.Table) -> pa.Table:
     """For each document of a part, whether it links to the pivot, and its distance."""
     region = _Region(group)
     pivot = int(np.flatnonzero(region.ids == group.column("pivot")[0].as_py())[0])
-    linked, distance = region.linked(region.cells[pivot])
+    linked, distance = region.linked(pivot)
     return pa.table(
         [group.column("pivot"), group.column("part"), group.column("doc_id"), pa.array(linked), pa.array(distance)],
         names=["pivot", "part", "doc_id", "linked", "distance"],
@@ -242,7 +247,7 @@ def _outlier_links(group: pa.Table) -> pa.Table:
         pivot = rest[0]
         waiting[pivot] = False
         near = np.abs(distance - distance[pivot]) <= 1 - PERCENT / 100 + 1e-9
-        found = np.flatnonzero(region.linked(region.cells[pivot])[0] & near & (component != component[pivot]))
+        found = np.flatnonzero(region.linked(pivot)[0] & near & (component != component[pivot]))
         merged, first = np.unique(component[found], return_index=True)
         left += [region.ids[pivot]] * len(first)
         right += region.ids[found[first]].tolist()
