@@ -19,7 +19,7 @@ def vocabulary(df: DataFrame, column: str) -> list[str]:
     )
     if len(values) > MAX_VOCABULARY:
         raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values; index it with a join instead")
-    return sorted((r["v"] for r in values), key=lambda s: s.encode("utf-16-be"))
+    return sorted(r["v"] for r in values)
 
 
 def code_of(column: Column, labels: list[str]) -> Column:

@@ -220,9 +220,8 @@ def approx_column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.
 def correlation_pairs(df: DataFrame, columns: Sequence[str], absolute: bool = False) -> DataFrame:
     """Pearson r of every ordered pair, diagonal included, over rows where both are present.
 
-    NULL with fewer than two such rows or when either column is constant on them. All
-    pairs come from masked sums (count, sums, sums of squares and cross products over the
-    rows where both are present), assembled into r on the result row. Pairs are
+    NULL with fewer than two such rows or when either column is constant on them. Each
+    pair takes three centred sums, which stay exact for values far from zero. Pairs are
     aggregated in chunks of ``PAIRS_PER_PASS`` so each generated aggregate stays small;
     the chunks read the same input plan, whose shuffle is computed once and reused. The
     expressions are written as SQL text, so building the plan costs one call per chunk.
@@ -250,27 +249,13 @@ def _correlation_chunk(df: DataFrame, cols: list[str], pairs: list[tuple[int, in
     x = [f"CAST({_quote(c)} AS DOUBLE)" for c in cols]
     aggs = []
     for i, j in pairs:
-        both = f"({x[i]} IS NOT NULL AND {x[j]} IS NOT NULL)"
-        xi, xj = f"IF({both}, {x[i]}, NULL)", f"IF({both}, {x[j]}, NULL)"
-        aggs += [
-            f"count_if({both}) AS n_{i}_{j}",
-            f"sum({xi}) AS si_{i}_{j}",
-            f"sum({xj}) AS sj_{i}_{j}",
-            f"sum({xi} * {xi}) AS sii_{i}_{j}",
-            f"sum({xj} * {xj}) AS sjj_{i}_{j}",
-            f"sum({xi} * {xj}) AS sij_{i}_{j}",
-        ]
+        aggs += [f"regr_{k}({x[j]}, {x[i]}) AS {k}_{i}_{j}" for k in ("sxx", "syy", "sxy")]
     row = df.selectExpr(*[_quote(c) for c in cols]).agg(*[F.expr(a) for a in aggs])
     structs = []
     for i, j in pairs:
-        n, si, sj = f"CAST(n_{i}_{j} AS DOUBLE)", f"si_{i}_{j}", f"sj_{i}_{j}"
-        cxx = f"(sii_{i}_{j} - {si} * {si} / {n})"
-        cyy = f"(sjj_{i}_{j} - {sj} * {sj} / {n})"
-        cxy = f"(sij_{i}_{j} - {si} * {sj} / {n})"
-        # A constant column leaves only rounding noise in its centred sum of squares;
-        # rounding can also push |r| a hair past 1, so present values are clamped.
-        valid = f"({n} >= 2 AND {cxx} > 1e-12 * sii_{i}_{j} AND {cyy} > 1e-12 * sjj_{i}_{j})"
-        r = f"IF({valid}, greatest(-1.0D, least(1.0D, try_divide({cxy}, sqrt({cxx} * {cyy})))), CAST(NULL AS DOUBLE))"
+        # Rounding can push |r| a hair past 1, so present values are clamped.
+        ratio = f"try_divide(sxy_{i}_{j}, sqrt(sxx_{i}_{j}) * sqrt(syy_{i}_{j}))"
+        r = f"IF({ratio} IS NULL, CAST(NULL AS DOUBLE), greatest(-1.0D, least(1.0D, {ratio})))"
         if absolute:
             r = f"abs({r})"
         structs.append(f"struct('{cols[i]}' AS column_a, '{cols[j]}' AS column_b, {r} AS r)")

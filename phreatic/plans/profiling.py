@@ -75,12 +75,14 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(0b11100), F.lit("measurement_dates_continuity_1"),
     )
     keep = (F.col("gid") != 0b11100) | F.col("c1")
-    return (
+    counted = (
         groups.filter(keep)
         .groupBy(F.element_at(names, F.col("gid").cast("int")).alias("measure"))
         .agg(F.count(F.lit(1)).alias("n_distinct"))
-        .filter(F.col("measure").isNotNull())
     )
+    # A measure without any reading counts 0 instead of missing from the result.
+    measures = spark.range(1).select(F.explode(F.map_values(names)).alias("measure"))
+    return measures.join(counted, "measure", "left").fillna(0, ["n_distinct"])
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
