@@ -9,7 +9,6 @@ named by a fingerprint of the input and parameters, each with a completion marke
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -31,7 +30,7 @@ from phreatic.presets import (
 )
 from phreatic.schema import KEY, TARGET
 from phreatic.session import ensure_checkpoint_dir, fingerprint, shared_path
-from phreatic.sources.tables import distinct_scoring_readings, distinct_well_readings
+from phreatic.sources.tables import WELL_READINGS, distinct_scoring_readings, distinct_well_readings, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +81,7 @@ def _fit_holdout(spark: SparkSession, name: str, folder: str, classifier, exclud
     holdout = split.filter(F.col("split") == "validation")
     model = models.classification_pipeline(classifier, exclude=exclude).fit(train)
     out = _holdout_output(model, holdout, labels)
-    _report(spark, name, fingerprint(os.path.abspath(folder)), out, model)
+    _report(spark, name, _cache_key(spark, folder, {}), out, model)
     return out
 
 
@@ -163,7 +162,7 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     folded = sampling.stratified_folds(train, LABEL, GRID_FOLDS, SEED).checkpoint(eager=True)
     rf = models.random_forest(100, None, SEED)
     cv_model = _cross_validate(models.classification_pipeline(rf), rf, folded)
-    path = shared_path(spark, "models", "grid_search", fingerprint(os.path.abspath(folder)))
+    path = shared_path(spark, "models", "grid_search", _cache_key(spark, folder, {}))
     models.StoredModel(cv_model.bestModel, labels).save(spark, path)
     return _grid_rows(spark, cv_model, rf)
 
@@ -180,8 +179,15 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cached features, main job
 
 
-def _cache_key(folder: str, params: dict) -> str:
-    return fingerprint(os.path.abspath(folder), params)
+def _cache_key(spark: SparkSession, folder: str, params: dict) -> str:
+    """Names stored state by its parameters and by the files of the readings it comes from.
+
+    Paths are those Spark resolves, and a file that is replaced has another size or time.
+    """
+    files = spark.read.format("binaryFile").load(table_path(folder, WELL_READINGS))
+    identity = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*"), F.sum("length"), F.sum(identity)).first()
+    return fingerprint(list(map(str, found)), params)
 
 
 def build_feature_cache(spark: SparkSession, training: DataFrame, labels: list[str], path: str, params: dict) -> tuple[DataFrame, WeatherGapFillerModel]:
@@ -221,13 +227,13 @@ def feature_cache_build(spark: SparkSession, folder: str, seed: int = SEED) -> D
     """Training feature table with label codes over all distinct labelled readings."""
     df, labels = _labelled(spark, folder)
     params = {"job": "feature_cache_build", "seed": seed}
-    path = shared_path(spark, "feature_cache", _cache_key(folder, params))
+    path = shared_path(spark, "feature_cache", _cache_key(spark, folder, params))
     table, _ = build_feature_cache(spark, df, labels, path, params)
     return table
 
 
 def _main_paths(spark: SparkSession, folder: str, params: dict) -> tuple[str, str]:
-    key = _cache_key(folder, params)
+    key = _cache_key(spark, folder, params)
     return shared_path(spark, "feature_cache", key), shared_path(spark, "models", "train_and_score", key)
 
 
@@ -258,7 +264,7 @@ def train_main_model(spark: SparkSession, folder: str, params: dict = MAIN_PARAM
     estimator = models.classification_pipeline(rf, with_weather=False)
     cv_model = _cross_validate(estimator, rf, folded)
     best = cv_model.bestModel
-    _report(spark, "train_and_score", fingerprint(os.path.abspath(folder), params), _holdout_output(best, holdout, labels), best)
+    _report(spark, "train_and_score", _cache_key(spark, folder, params), _holdout_output(best, holdout, labels), best)
     _grid_rows(spark, cv_model, rf).write.mode("overwrite").parquet(f"{model_path}_grid")
     full = PipelineModel(stages=[weather, FeatureBlocks(), *best.stages])
     stored = models.StoredModel(full, labels)
@@ -303,7 +309,7 @@ def score_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_store(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the main model, loads it in a new session, and predicts with the loaded copy."""
     stored = train_main_model(spark, folder)
-    path = shared_path(spark, "models", "model_store", fingerprint(os.path.abspath(folder)))
+    path = shared_path(spark, "models", "model_store", _cache_key(spark, folder, {}))
     stored.save(spark, path)
     fresh = spark.newSession()
     loaded = models.StoredModel.load(fresh, path)
@@ -334,7 +340,7 @@ def _experiment(spark: SparkSession, name: str, folder: str, classifier, rows: i
     holdout = split.filter(F.col("split") == "validation")
     model = models.classification_pipeline(classifier, exclude=SEASONALITY).fit(train)
     out = _holdout_output(model, holdout, labels)
-    _report(spark, name, fingerprint(os.path.abspath(folder)), out, model)
+    _report(spark, name, _cache_key(spark, folder, {}), out, model)
     return out
 
 
