@@ -9,10 +9,13 @@ named by a fingerprint of the input and parameters, each with a completion marke
 from __future__ import annotations
 
 import logging
+import math
+from itertools import product
+from multiprocessing.pool import ThreadPool
+from statistics import fmean
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,36 +126,44 @@ def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     return models.feature_importances(spark, model)
 
 
-def _grid(rf) -> list:
-    return (
-        ParamGridBuilder()
-        .addGrid(rf.numTrees, list(GRID_NUM_TREES))
-        .addGrid(rf.maxDepth, [30 if d is None else d for d in GRID_MAX_DEPTHS])
-        .build()
-    )
-
-
-def _cross_validate(estimator: Pipeline, rf, data: DataFrame, parallelism: int = 4):
-    evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol=models.PREDICTION, metricName="accuracy")
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=_grid(rf),
-        evaluator=evaluator,
-        numFolds=GRID_FOLDS,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    return cv.fit(data)
-
+def _search_forest(
+    spark: SparkSession, folded: DataFrame, seed: int, with_weather: bool = True, parallelism: int = 6
+) -> tuple[PipelineModel, DataFrame]:
+    """Best forest of the grid, refitted on all rows, and the mean accuracy of each candidate.
 
-def _grid_rows(spark: SparkSession, cv_model, rf) -> DataFrame:
-    rows = []
-    best = max(range(len(cv_model.avgMetrics)), key=lambda i: (cv_model.avgMetrics[i], -i))
-    for i, (params, score) in enumerate(zip(cv_model.getEstimatorParamMaps(), cv_model.avgMetrics)):
-        depth = params[rf.maxDepth]
-        rows.append((params[rf.numTrees], None if depth == 30 else depth, float(score), i == best))
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, is_best boolean")
+    The design matrix is learned and computed once per fold, not once per candidate. Forests
+    of all folds then train side by side, since one small forest cannot fill a cluster.
+    """
+    *preparation, _ = models.classification_pipeline(models.random_forest(), with_weather).getStages()
+
+    def prepared(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        fitted = Pipeline(stages=preparation).fit(rows)
+        return fitted, fitted.transform(folded).select("fold", LABEL, models.FEATURES).checkpoint(eager=True)
+
+    vectors = [prepared(folded.filter(F.col("fold") != fold))[1] for fold in range(GRID_FOLDS)]
+
+    def accuracy(trial: tuple[int, int | None, int]) -> float | None:
+        trees, depth, fold = trial
+        forest = models.random_forest(trees, depth, seed).fit(vectors[fold].filter(F.col("fold") != fold))
+        judged = forest.transform(vectors[fold].filter(F.col("fold") == fold))
+        return judged.agg(F.avg((F.col(models.PREDICTION) == F.col(LABEL)).cast("double"))).first()[0]
+
+    candidates = list(product(GRID_NUM_TREES, GRID_MAX_DEPTHS))
+    trials = [(*candidate, fold) for candidate in candidates for fold in range(GRID_FOLDS)]
+    # The deepest and largest forests take longest, so they start first.
+    trials.sort(key=lambda trial: (trial[1] or math.inf, trial[0]), reverse=True)
+    with ThreadPool(parallelism) as pool:
+        scores = dict(zip(trials, pool.map(inheritable_thread_target(spark)(accuracy), trials, chunksize=1), strict=True))
+    means = []
+    for candidate in candidates:
+        known = [score for fold in range(GRID_FOLDS) if (score := scores[(*candidate, fold)]) is not None]
+        means.append(fmean(known))
+    best = means.index(max(means))
+    fitted, design = prepared(folded)
+    forest = models.random_forest(*candidates[best], seed).fit(design)
+    rows = [(*candidate, mean, i == best) for i, (candidate, mean) in enumerate(zip(candidates, means, strict=True))]
+    grid = spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, is_best boolean")
+    return PipelineModel(stages=[*fitted.stages, forest]), grid
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,11 +171,10 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     df, labels = _labelled(spark, folder)
     train = _split(spark, df).filter(F.col("split") == "train")
     folded = sampling.stratified_folds(train, LABEL, GRID_FOLDS, SEED).checkpoint(eager=True)
-    rf = models.random_forest(100, None, SEED)
-    cv_model = _cross_validate(models.classification_pipeline(rf), rf, folded)
+    best, grid = _search_forest(spark, folded, SEED)
     path = shared_path(spark, "models", "grid_search", _cache_key(spark, folder, {}))
-    models.StoredModel(cv_model.bestModel, labels).save(spark, path)
-    return _grid_rows(spark, cv_model, rf)
+    models.StoredModel(best, labels).save(spark, path)
+    return grid
 
 
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,17 +265,14 @@ def train_main_model(spark: SparkSession, folder: str, params: dict = MAIN_PARAM
         return models.StoredModel.load(spark, model_path)
     training, labels = _training_rows(spark, folder, params["sample_rows"], params["seed"])
     features, weather = build_feature_cache(spark, training, labels, cache_path, params)
-    features = features.join(training.select(KEY, TARGET), KEY)
+    features = features.withColumn(TARGET, encode.label_of(F.col(LABEL), labels))
     split = sampling.split_column(features, params["holdout"], params["seed"]).checkpoint(eager=True)
     train = split.filter(F.col("split") == "train")
     holdout = split.filter(F.col("split") == "validation")
     folded = sampling.stratified_folds(train, LABEL, GRID_FOLDS, params["seed"]).checkpoint(eager=True)
-    rf = models.random_forest(100, None, params["seed"])
-    estimator = models.classification_pipeline(rf, with_weather=False)
-    cv_model = _cross_validate(estimator, rf, folded)
-    best = cv_model.bestModel
+    best, grid = _search_forest(spark, folded, params["seed"], with_weather=False)
     _report(spark, "train_and_score", _cache_key(spark, folder, params), _holdout_output(best, holdout, labels), best)
-    _grid_rows(spark, cv_model, rf).write.mode("overwrite").parquet(f"{model_path}_grid")
+    grid.write.mode("overwrite").parquet(f"{model_path}_grid")
     full = PipelineModel(stages=[weather, FeatureBlocks(), *best.stages])
     stored = models.StoredModel(full, labels)
     stored.save(spark, model_path)
