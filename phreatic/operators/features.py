@@ -80,10 +80,16 @@ def usage_counts() -> dict[str, Column]:
     return {"usage_counts": slot_counts(_cols(USAGE_SLOTS))}
 
 
-def nearest_site_distance(df: DataFrame, name: str = "min_distance") -> DataFrame:
-    """(row_index, km on WGS-84 from the station to its nearest withdrawal site), per key."""
+def nearest_site_distance(
+    df: DataFrame, name: str = "min_distance", point: tuple[Column, Column] | None = None
+) -> DataFrame:
+    """(row_index, km on WGS-84 to the nearest withdrawal site), per key.
+
+    Distances start at ``point`` (latitude, longitude), or at the station without one.
+    """
+    latitude, longitude = point or (F.col(STATION_LATITUDE), F.col(STATION_LONGITUDE))
     sites = [(F.col(lat), F.col(lon)) for lat, lon in zip(SITE_LATITUDES, SITE_LONGITUDES)]
-    return with_nearest_km(df, KEY, name, F.col(STATION_LATITUDE), F.col(STATION_LONGITUDE), sites)
+    return with_nearest_km(df, KEY, name, latitude, longitude, sites)
 
 
 def withdrawal_columns() -> dict[str, Column]:

@@ -111,6 +111,56 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, key: str
     )
 
 
+def compare_columns(known: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How each column of ``new`` differs from ``known``: gaps, shifted mean, unknown values.
+
+    ``mean_shift`` is the difference of the means in sample deviations of ``known``, NULL for
+    text or without a deviation. ``n_new_rows`` counts rows of ``new`` with a text that ``known``
+    never holds, or a number outside its range. One row of statistics passes the driver.
+    """
+    numeric = [c for c in columns if _is_numeric(known, c)]
+    text = [c for c in columns if c not in numeric]
+    stats = known.agg(
+        F.struct(*[(F.count_if(F.col(c).isNull()) * 100.0 / F.count("*")).alias(c) for c in columns]).alias("missing"),
+        *[
+            F.struct(*[how(c).alias(c) for c in numeric]).alias(name)
+            for name, how in (("mean", F.avg), ("deviation", F.stddev_samp), ("low", F.min), ("high", F.max))
+        ],
+    ).first()
+
+    def difference(c: str) -> Column:
+        shift, unknown = F.lit(None).cast("double"), F.lit(None).cast("long")
+        if c in numeric:
+            low, high = stats["low"][c], stats["high"][c]
+            if low != high:
+                shift = (F.avg(c) - F.lit(stats["mean"][c])) / F.lit(stats["deviation"][c])
+            outside = F.col(c).isNotNull() if low is None else (F.col(c) < F.lit(low)) | (F.col(c) > F.lit(high))
+            unknown = F.count_if(outside)
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(stats["missing"][c]).cast("double").alias("training_pct_missing"),
+            F.try_divide(F.count_if(F.col(c).isNull()) * 100.0, F.count("*")).alias("scoring_pct_missing"),
+            shift.alias("mean_shift"),
+            unknown.alias("outside"),
+        )
+
+    compared = new.agg(F.array(*map(difference, columns)).alias("found")).select(F.inline("found"))
+
+    def values(df: DataFrame) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text])
+        return df.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("column_name", "value").count()
+
+    unseen = values(new).join(values(known), ["column_name", "value"], "left_anti")
+    unseen = unseen.groupBy("column_name").agg(F.sum("count").alias("unseen"))
+    return compared.join(unseen, "column_name", "left").select(
+        "column_name",
+        "training_pct_missing",
+        "scoring_pct_missing",
+        "mean_shift",
+        F.coalesce("outside", "unseen", F.lit(0)).cast("long").alias("n_new_rows"),
+    )
+
+
 def rank_by_missing(profile: DataFrame) -> DataFrame:
     """Columns ranked by rounded missing share, highest first, ties by name.
 

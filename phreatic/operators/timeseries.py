@@ -112,3 +112,24 @@ def lags_long(
         ]
     )
     return lagged.select(key, F.inline(cells))
+
+
+def month_gaps(df: DataFrame, group: str, day: str) -> DataFrame:
+    """Group, first and last month and length of each run of calendar months without a row.
+
+    Only months between two rows of the group count. Rows without a group or day are left out.
+    Days shrink to distinct months before the window, so a busy group stays small.
+    """
+    months = df.select(group, F.trunc(day, "month").alias("month")).dropna().distinct()
+    following = F.lead("month").over(Window.partitionBy(group).orderBy("month"))
+    missing = (F.months_between("next", "month") - 1).cast("int")
+    return (
+        months.withColumn("next", following)
+        .select(
+            group,
+            F.add_months("month", 1).alias("first_month"),
+            F.add_months("next", -1).alias("last_month"),
+            missing.alias("n_months"),
+        )
+        .where("n_months > 0")
+    )

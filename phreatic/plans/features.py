@@ -87,6 +87,11 @@ def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.weather_features(_readings(spark, folder, WEATHER_USED), _tables(spark, folder))
 
 
+def weather_features_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather block of the scoring readings, gaps filled with statistics of the training file."""
+    return feat.weather_features(distinct_scoring_readings(spark, folder, WEATHER_USED), _tables(spark, folder))
+
+
 def station_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.station_features(_readings(spark, folder, [KEY, *STATION_FEATURE_COLUMNS]))
 
@@ -120,6 +125,11 @@ def nearest_site_distance(spark: SparkSession, folder: str) -> DataFrame:
     return feat.nearest_site_distance(read_well_readings(spark, folder))
 
 
+def nearest_point_distance(spark: SparkSession, folder: str, latitude: float = 46.5, longitude: float = 2.5) -> DataFrame:
+    """Km from one given point to the nearest withdrawal site of each reading."""
+    return feat.nearest_site_distance(read_well_readings(spark, folder), point=(F.lit(latitude), F.lit(longitude)))
+
+
 def measurement_type_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return _readings(spark, folder, [KEY, *MODE_SLOTS]).select(
         KEY, *[c.alias(n) for n, c in feat.measurement_type_ratio().items()]
@@ -189,13 +199,13 @@ def weather_repair_notebook(spark: SparkSession, folder: str) -> DataFrame:
 def merged_feature_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Station, withdrawal and seasonality blocks stored as separate tables, merged back.
 
-    Each block keeps a different share of rows (by key remainder), so the full outer merge
-    keeps every key of any block, with NULL where a block has none.
+    A block holds the readings with at least one present value among its input columns. The
+    full outer merge keeps every key of any block, with NULL where a block has none.
     """
     from phreatic.operators.relational import merge_blocks
 
     df = _readings(spark, folder, FEATURE_INPUT)
-    station = feat.station_features(df).filter(F.col(KEY) % 2 == 0)
-    withdrawal = feat.withdrawal_features(df).filter(F.col(KEY) % 3 != 0)
+    station = feat.station_features(df.na.drop("all", subset=STATION_FEATURE_COLUMNS))
+    withdrawal = feat.withdrawal_features(df.na.drop("all", subset=WITHDRAWAL_INPUT))
     seasonality = feat.seasonality_features(df)
     return merge_blocks([station, withdrawal, seasonality], how="full")

@@ -20,7 +20,7 @@ from phreatic.schema import (
     numeric_columns,
     text_columns,
 )
-from phreatic.sources.tables import distinct_well_readings, read_well_readings
+from phreatic.sources.tables import distinct_scoring_readings, distinct_well_readings, read_well_readings
 
 
 def _readings(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -35,6 +35,13 @@ def missing_report(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_report(_readings(spark, folder))
 
 
+def scoring_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, shifted means and values never seen in training, for each column to be scored."""
+    scoring = distinct_scoring_readings(spark, folder)
+    columns = [c for c in scoring.columns if c != KEY]
+    return profile.compare_columns(_readings(spark, folder, [KEY, *columns]), scoring, columns)
+
+
 def rank_by_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Columns from most to least incomplete; only missing counts are needed, in one pass."""
     report = profile.missing_report(_readings(spark, folder))

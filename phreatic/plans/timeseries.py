@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.dates import parse_date
-from phreatic.operators.timeseries import lags_long
+from phreatic.operators.timeseries import lags_long, month_gaps
 from phreatic.presets import NEVER_LAGGED
-from phreatic.schema import KEY, MEASUREMENT_DATE, STATION_LATITUDE, STATION_LONGITUDE, numeric_columns
+from phreatic.schema import KEY, MEASUREMENT_DATE, STATION_CODE, STATION_LATITUDE, STATION_LONGITUDE, numeric_columns
 from phreatic.sources.tables import distinct_rows, read_well_readings
 
 
@@ -36,3 +36,9 @@ def backfilled_lag_features(spark: SparkSession, folder: str, n_lags: int = 2) -
     """Lag features with gaps filled from the next later reading of the same station."""
     panel, columns = _panel(spark, folder)
     return lags_long(panel, [STATION_LONGITUDE, STATION_LATITUDE], "_day", columns, n_lags, backfill=True)
+
+
+def station_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of whole calendar months in which a station has no reading."""
+    days = read_well_readings(spark, folder).select(STATION_CODE, parse_date(F.col(MEASUREMENT_DATE)).alias("day"))
+    return month_gaps(days, STATION_CODE, "day")
