@@ -6,7 +6,9 @@ whole batch at once, which is much cheaper than unrolling it into Spark projecti
 (each step would materialise a row per projection). Spark still does all the
 distribution: sites become rows and the nearest one is a per-key aggregation.
 
-Points that have not converged after ``MAX_STEPS`` (nearly antipodal) give NULL.
+The formula fails for nearly opposite points. The shortest way between those crosses the
+great circle halfway, so it is the best of the detours over that circle, whose two legs the
+formula handles well.
 """
 
 from __future__ import annotations
@@ -20,12 +22,47 @@ from pyspark.sql import types as T
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
+#: The formula settles within a few steps for all points it is used for.
 MAX_STEPS = 200
+#: Cosine of the angle beyond which points count as nearly opposite (about 177 degrees).
+OPPOSITE = -0.9985
 TOLERANCE = 1e-12
 
 
+def _unit(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Unit vectors of points given in degrees."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
+
+
+def distance_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Element-wise ellipsoidal distance in km; NaN for missing input."""
+    km = vincenty_km(lat1, lon1, lat2, lon2)
+    opposite = np.einsum("ij,ij->i", _unit(lat1, lon1), _unit(lat2, lon2)) < OPPOSITE
+    for i in np.flatnonzero(opposite):
+        km[i] = _opposite_km(lat1[i], lon1[i], lat2[i], lon2[i])
+    return km
+
+
+def _opposite_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """Shortest detour over the great circle halfway between two nearly opposite points."""
+    axis = _unit(lat1, lon1) - _unit(lat2, lon2)
+    across = np.cross(axis, np.eye(3)[np.abs(axis).argmin()])
+    up = np.cross(axis, across)
+    across, up = across / np.linalg.norm(across), up / np.linalg.norm(up)
+    middle, width = 0.0, np.pi
+    while width > 1e-7:
+        angles = middle + np.linspace(-width, width, 361)
+        x, y, z = (np.outer(np.cos(angles), across) + np.outer(np.sin(angles), up)).T
+        lat, lon = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
+        ways = [vincenty_km(np.full_like(lat, a), np.full_like(lat, b), lat, lon) for a, b in ((lat1, lon1), (lat2, lon2))]
+        total = ways[0] + ways[1]
+        middle, width = angles[total.argmin()], width / 60
+    return float(total.min())
+
+
 def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    """Element-wise ellipsoidal distance in km; NaN for missing input or no convergence."""
+    """Distance by the inverse formula in km; NaN for missing input or nearly opposite points."""
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
     u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
@@ -65,7 +102,7 @@ def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.n
 
 def _vincenty_batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
     values = [s.to_numpy(dtype="float64", na_value=np.nan) for s in (lat1, lon1, lat2, lon2)]
-    km = vincenty_km(*values)
+    km = distance_km(*values)
     return pd.Series(km).where(~np.isnan(km), None)
 
 

@@ -1,4 +1,4 @@
-"""Small shared helpers for operators: size-checked broadcast, params stored as JSON."""
+"""Params stored as JSON."""
 
 from __future__ import annotations
 
@@ -6,28 +6,6 @@ import json
 from typing import Any
 
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup table sent whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def join_lookup(
-    big: DataFrame, small: DataFrame, on: list[str], how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Join a many-to-one lookup table, broadcast only when it is proven small.
-
-    The lookup is materialised once, up to ``max_rows + 1`` rows. If it fits, it is rebuilt
-    from those rows and broadcast, so the big side is not shuffled. Otherwise the plain
-    join is left to the planner, where adaptive execution splits skewed keys.
-    """
-    spark: SparkSession = big.sparkSession
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        table = spark.createDataFrame(rows, small.schema) if rows else spark.createDataFrame([], small.schema)
-        return big.join(F.broadcast(table), on=on, how=how)
-    return big.join(small, on=on, how=how)
 
 
 class JsonStateParams(Params):

@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phreatic.operators.common import join_lookup
 from phreatic.schema import KEY
 
-# Largest vocabulary collected to the driver and used as literals.
-MAX_VOCABULARY = 100_000
+#: Keys whose first appearances one task numbers together.
+KEYS_PER_RANGE = 1_000_000
 
 
 def vocabulary(df: DataFrame, column: str) -> list[str]:
-    """Distinct present values in code-point order (bounded; fails beyond MAX_VOCABULARY)."""
-    values = (
-        df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct().limit(MAX_VOCABULARY + 1).collect()
-    )
-    if len(values) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values; index it with a join instead")
-    return sorted(r["v"] for r in values)
+    """Distinct present values in code-point order, for columns that hold categories."""
+    values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
+    return sorted(r["v"] for r in values.collect())
 
 
 def code_of(column: Column, labels: list[str]) -> Column:
@@ -43,13 +38,23 @@ def label_mapping(spark: SparkSession, labels: list[str]) -> DataFrame:
 def factorize(df: DataFrame, column: str, key: str = KEY, name: str = "code") -> DataFrame:
     """Codes 0, 1, ... in order of each value's first key; -1 where missing.
 
-    The table of distinct values is numbered with one ordered window; it has one row per
-    distinct value, and is joined back as a lookup (broadcast when proven small).
+    Distinct values are numbered within ranges of ``KEYS_PER_RANGE`` integer keys, and each range
+    starts where the one before it ends, so no task sorts all values.
     """
-    firsts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.min(key).alias("_first"))
-    codes = firsts.select(column, (F.row_number().over(Window.orderBy("_first")) - 1).cast("long").alias(name))
-    joined = join_lookup(df.select(key, column), codes, on=[column], how="left")
-    return joined.select(key, F.coalesce(F.col(name), F.lit(-1).cast("long")).alias(name))
+    firsts = (
+        df.filter(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.min(key).alias("_first"))
+        .withColumn("_range", F.floor(F.col("_first") / KEYS_PER_RANGE))
+    )
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = firsts.groupBy("_range").agg(F.count("*").alias("_n"))
+    starts = starts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("_first"))
+    numbered = firsts.withColumn("_place", place).join(starts, "_range")
+    codes = numbered.select(column, (F.col("_start") + F.col("_place") - 1).alias(name))
+    joined = df.select(key, column).join(codes, column, "left")
+    return joined.select(key, F.coalesce(F.col(name), F.lit(-1)).cast("long").alias(name))
 
 
 def one_hot_long(df: DataFrame, column: str, labels: list[str], key: str = KEY) -> DataFrame:

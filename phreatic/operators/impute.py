@@ -14,11 +14,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phreatic.functions.binning import bin_label_of, bin_values
 from phreatic.functions.dates import parse_date
-from phreatic.operators.common import JsonStateParams, join_lookup
+from phreatic.operators.common import JsonStateParams
+from phreatic.operators.quantiles import exact_quantiles
 from phreatic.presets import (
     DIRECT_EDGES,
     EVAP_EDGES,
@@ -345,8 +345,9 @@ class WeatherGapFillerModel(Model, JsonStateParams, DefaultParamsReadable, Defau
 def fill_group_mean(df: DataFrame, target: str, keys: Sequence[Column | str], key_names: Sequence[str]) -> DataFrame:
     """Fill a column with the mean of its group; rows with a NULL key are left as they are.
 
-    The group means are one aggregation, joined back as a lookup table (broadcast when its
-    size is proven small), which keeps a hot group from landing in one window task.
+    The group means are one aggregation, joined back as a lookup table, which keeps a hot
+    group from landing in one window task. Adaptive execution broadcasts small means and
+    splits hot groups otherwise.
     """
     keyed = df.withColumns({n: (F.col(k) if isinstance(k, str) else k) for n, k in zip(key_names, keys)})
     valid = F.lit(True)
@@ -357,7 +358,7 @@ def fill_group_mean(df: DataFrame, target: str, keys: Sequence[Column | str], ke
         .groupBy(*key_names)
         .agg(F.avg(target).alias("_group_mean"))
     )
-    joined = join_lookup(keyed, means, on=list(key_names), how="left")
+    joined = keyed.join(means, on=list(key_names), how="left")
     return joined.withColumn(
         target, F.when(valid, F.coalesce(F.col(target), F.col("_group_mean"))).otherwise(F.col(target))
     ).drop("_group_mean", *key_names)
@@ -379,28 +380,11 @@ def fill_constant(df: DataFrame, columns: Sequence[str], value: str = UNKNOWN_SE
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list]:
-    """Exact interpolated quantiles of present values, for many columns in one pass.
-
-    Each column's partial state is a value -> count map, merged across tasks, so memory
-    follows the number of distinct values, not rows. See ``approx_column_quantiles`` for
-    columns with very many distinct values.
-    """
+    """Exact interpolated quantiles of present values per column, None without any."""
     if not columns:
         return {}
-    row = df.agg(*[F.percentile(F.col(c), list(probabilities)).alias(c) for c in columns]).collect()[0]
-    return {c: (list(row[c]) if row[c] is not None else None) for c in columns}
-
-
-def approx_column_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10_000
-) -> dict[str, list]:
-    """Quantile sketches: rank error at most count / accuracy, memory independent of rows."""
-    if not columns:
-        return {}
-    row = df.agg(
-        *[F.percentile_approx(F.col(c), list(probabilities), accuracy).alias(c) for c in columns]
-    ).collect()[0]
-    return {c: (list(row[c]) if row[c] is not None else None) for c in columns}
+    found = {r["column_name"]: r["quantiles"] for r in exact_quantiles(df, columns, probabilities).collect()}
+    return {c: found.get(c) for c in columns}
 
 
 def unpivot_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -429,36 +413,3 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("best.value").alias("mode_value"),
         F.col("best.n").cast("long").alias("mode_count"),
     )
-
-
-class MedianModeImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Median fill for numeric columns and mode fill for text, fitted on training rows."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._numeric: list[str] = []
-        self._text: list[str] = []
-        self._approx = False
-
-    def configure(self, numeric: Sequence[str], text: Sequence[str], approximate: bool = False):
-        self._numeric, self._text, self._approx = list(numeric), list(text), approximate
-        return self
-
-    def _fit(self, dataset: DataFrame) -> "MedianModeImputerModel":
-        quantiles = (approx_column_quantiles if self._approx else column_quantiles)(dataset, self._numeric, [0.5])
-        medians = {c: (q[0] if q else None) for c, q in quantiles.items()}
-        modes = {r["column_name"]: r["mode_value"] for r in column_modes(dataset, self._text).collect()} if self._text else {}
-        return MedianModeImputerModel().set_state(
-            {"medians": medians, "modes": {c: modes.get(c) for c in self._text}}
-        )
-
-
-class MedianModeImputerModel(Model, JsonStateParams, DefaultParamsReadable, DefaultParamsWritable):
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        state = self.get_state()
-        fills = {}
-        for c, v in state["medians"].items():
-            fills[c] = F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double"))
-        for c, v in state["modes"].items():
-            fills[c] = F.coalesce(F.col(c), F.lit(v).cast(T.StringType()))
-        return dataset.withColumns(fills)

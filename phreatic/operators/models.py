@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phreatic.operators.common import JsonStateParams
-from phreatic.operators.encode import MAX_VOCABULARY, label_of
+from phreatic.operators.encode import label_of, vocabulary
 from phreatic.operators.features import FeatureBlocks
 from phreatic.operators.impute import WeatherGapFiller, column_modes, column_quantiles
 from phreatic.schema import TARGET
@@ -68,22 +69,14 @@ class DesignMatrix(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         numeric, text, maps = design_columns(dataset.schema, self._exclude)
         usage: dict[str, list[str]] = {}
         for m in maps:
-            keys = dataset.select(F.explode(F.map_keys(m)).alias("k")).distinct().limit(MAX_VOCABULARY + 1).collect()
-            if len(keys) > MAX_VOCABULARY:
-                raise ValueError(f"{m} has more than {MAX_VOCABULARY} distinct labels")
-            usage[m] = sorted(r["k"] for r in keys)
+            usage[m] = vocabulary(dataset.select(F.explode(F.map_keys(m)).alias("k")), "k")
         expanded = _expand_maps(dataset, usage)
         map_cols = [_map_ref(m, i) for m, ks in usage.items() for i in range(len(ks))]
         display = {_map_ref(m, i): _map_col(m, k) for m, ks in usage.items() for i, k in enumerate(ks)}
         medians = column_quantiles(expanded, numeric + map_cols, [0.5])
         medians = {c: q[0] for c, q in medians.items() if q and q[0] is not None}
         modes = {r["column_name"]: r["mode_value"] for r in column_modes(dataset, text).collect()} if text else {}
-        vocab = {}
-        for c in text:
-            values = dataset.select(c).filter(F.col(c).isNotNull()).distinct().limit(MAX_VOCABULARY + 1).collect()
-            if len(values) > MAX_VOCABULARY:
-                raise ValueError(f"{c} has more than {MAX_VOCABULARY} distinct values")
-            vocab[c] = sorted(r[c] for r in values)
+        vocab = {c: vocabulary(dataset, c) for c in text}
         state = {
             "numeric": [c for c in numeric + map_cols if c in medians],
             "names": {c: display.get(c, c) for c in numeric + map_cols},
@@ -125,19 +118,31 @@ class DesignMatrixModel(Model, JsonStateParams, DefaultParamsReadable, DefaultPa
         s = self.get_state()
         df = _expand_maps(dataset, s["usage"])
         cols = [F.coalesce(F.col(c).cast("double"), F.lit(float(s["medians"][c]))).alias(f"_n{i}") for i, c in enumerate(s["numeric"])]
-        k = 0
-        for c in s["text"]:
-            filled = F.coalesce(F.col(c), F.lit(s["modes"][c]))
-            for v in s["vocabulary"][c]:
-                cols.append(F.when(filled == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"_t{k}"))
-                k += 1
-        names = [f"_n{i}" for i in range(len(s["numeric"]))] + [f"_t{i}" for i in range(k)]
+        cols += [F.coalesce(F.col(c), F.lit(s["modes"][c])).alias(f"_t{i}") for i, c in enumerate(s["text"])]
+        names = [f"_n{i}" for i in range(len(s["numeric"]))]
         wide = df.select("*", *cols)
-        assembled = VectorAssembler(inputCols=names, outputCol=FEATURES, handleInvalid="keep").transform(wide)
         expanded = [_map_ref(m, i) for m, ks in s["usage"].items() for i in range(len(ks))]
+        if s["text"]:
+            wide, indicators = _one_hot_vectors(wide, [s["vocabulary"][c] for c in s["text"]])
+            names += indicators
+        assembled = VectorAssembler(inputCols=names, outputCol=FEATURES, handleInvalid="keep").transform(wide)
         return assembled.drop(*names, *expanded)
 
 
+def _one_hot_vectors(df: DataFrame, vocabularies: list[list[str]]) -> tuple[DataFrame, list[str]]:
+    """Replaces text columns ``_t0``, ``_t1``, ... by sparse indicator vectors; unknown text gives zeros."""
+    text, codes, vectors = ([f"_{kind}{i}" for i in range(len(vocabularies))] for kind in "tcv")
+    indexer = StringIndexerModel.from_arrays_of_labels(vocabularies, text, codes, handleInvalid="keep")
+    # Without category names in its metadata a column may hold empty text as a category.
+    sizes = {
+        c: F.col(c).alias(c, metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+        for c, values in zip(codes, vocabularies, strict=True)
+    }
+    coded = indexer.transform(df).withColumns(sizes)
+    encoder = OneHotEncoder(inputCols=codes, outputCols=vectors, dropLast=True)
+    return encoder.fit(coded).transform(coded).drop(*text, *codes), vectors
+
+
 def random_forest(num_trees: int = 100, max_depth: int | None = None, seed: int = 42) -> RandomForestClassifier:
     """Forest with square-root feature sampling; an unlimited depth means MLlib's maximum, 30."""
     return RandomForestClassifier(
@@ -217,29 +222,32 @@ def predict_labels(model: PipelineModel, df: DataFrame, labels: list[str], keep:
 class StoredModel:
     """A fitted pipeline with its code-to-label mapping, in one folder.
 
-    The folder holds ``pipeline/``, ``labels.json`` and, written last, ``_SUCCESS``; a
-    folder without the marker (a stopped write) is never loaded.
+    Each save writes a new version below the folder and then names it in ``_SUCCESS``, so a
+    stopped save leaves the version before it in use.
     """
 
-    def __init__(self, model: PipelineModel, labels: list[str]):
+    def __init__(self, model: PipelineModel, labels: list[str], version: str | None = None):
         self.model = model
         self.labels = labels
+        self.version = version
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/pipeline")
-        _write_text(spark, f"{path}/labels.json", json.dumps(self.labels))
-        _write_text(spark, f"{path}/_SUCCESS", "")
+        self.version = uuid4().hex
+        self.model.write().save(f"{path}/{self.version}/pipeline")
+        write_text(spark, f"{path}/{self.version}/labels.json", json.dumps(self.labels))
+        write_text(spark, f"{path}/_SUCCESS", self.version)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        return _exists(spark, f"{path}/_SUCCESS")
+        return bool(read_text(spark, f"{path}/_SUCCESS"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "StoredModel":
-        if not StoredModel.exists(spark, path):
+        version = read_text(spark, f"{path}/_SUCCESS")
+        if not version:
             raise FileNotFoundError(f"no stored model at {path}: train and store one first")
-        labels = json.loads(_read_text(spark, f"{path}/labels.json"))
-        return StoredModel(PipelineModel.load(f"{path}/pipeline"), labels)
+        labels = json.loads(read_text(spark, f"{path}/{version}/labels.json"))
+        return StoredModel(PipelineModel.load(f"{path}/{version}/pipeline"), labels, version)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -248,20 +256,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _hadoop_fs(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a text file, empty if there is none."""
     fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return ""
     stream = fs.open(p)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
     lines = []

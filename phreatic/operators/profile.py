@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phreatic.operators.quantiles import exact_quantiles
 from phreatic.schema import KEY, type_name
 
 
@@ -211,7 +212,6 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg(c).alias(f"m{i}"),
             F.stddev_samp(c).alias(f"s{i}"),
             F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-            F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(F.col(c).cast("double")).alias(f"hi{i}"),
         ]
     row = df.agg(*aggs)
@@ -222,14 +222,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col(f"m{i}").cast("double").alias("mean"),
             F.col(f"s{i}").cast("double").alias("std"),
             F.col(f"lo{i}").alias("min"),
-            F.try_element_at(F.col(f"q{i}"), F.lit(1)).alias("q25"),
-            F.try_element_at(F.col(f"q{i}"), F.lit(2)).alias("q50"),
-            F.try_element_at(F.col(f"q{i}"), F.lit(3)).alias("q75"),
             F.col(f"hi{i}").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return _long(row, structs)
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    return _long(row, structs).join(quartiles, "column_name", "left").select(
+        "column_name",
+        "count",
+        "mean",
+        "std",
+        "min",
+        *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
+        "max",
+    )
 
 
 def column_medians(df: DataFrame, columns: Sequence[str], approximate: bool = False, accuracy: int = 1_000) -> DataFrame:
@@ -237,13 +243,13 @@ def column_medians(df: DataFrame, columns: Sequence[str], approximate: bool = Fa
 
     Columns with no present value get no row.
     """
-    if approximate:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"v{i}") for i, c in enumerate(columns)]
-    else:
-        aggs = [F.percentile(F.col(c), 0.5).alias(f"v{i}") for i, c in enumerate(columns)]
-    row = df.agg(*aggs)
-    out = _long(row, [F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").cast("double").alias("median")) for i, c in enumerate(columns)])
-    return out.filter(F.col("median").isNotNull())
+    if not approximate:
+        return exact_quantiles(df, columns, [0.5]).select("column_name", F.col("quantiles")[0].alias("median"))
+    row = df.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"v{i}") for i, c in enumerate(columns)]
+    )
+    medians = [F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").alias("median")) for i, c in enumerate(columns)]
+    return _long(row, medians).filter(F.col("median").isNotNull())
 
 
 def approx_column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.02, accuracy: int = 1_000) -> DataFrame:

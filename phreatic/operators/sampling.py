@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from phreatic.schema import KEY
 
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKET_BITS = 20
 COLLECT_LIMIT = 200_000
 HASH = "_hash"
 
@@ -82,10 +81,14 @@ def with_hash(df: DataFrame, seed: int, purpose: str, key: str = KEY) -> DataFra
     return df.withColumn(HASH, seeded_hash(F.col(key), seed, purpose))
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, key: str = KEY) -> DataFrame:
-    """Exactly min(n, rows) distinct rows, each equally likely, reproducible from the seed."""
-    hashed = with_hash(df, seed, "sample", key)
-    return hashed.filter(smallest_k(hashed, n, seed, "sample", key)).drop(HASH)
+def sample_exact(df: DataFrame, n: int, seed: int, key: str = KEY, keys: DataFrame | None = None) -> DataFrame:
+    """Exactly min(n, rows) distinct rows, each equally likely, reproducible from the seed.
+
+    ``keys`` may hold the same keys in a narrower table, from which the sample is then chosen,
+    so the wide rows are read once.
+    """
+    chosen = smallest_k(with_hash(df if keys is None else keys, seed, "sample", key), n, seed, "sample", key)
+    return with_hash(df, seed, "sample", key).filter(chosen).drop(HASH)
 
 
 def split_column(df: DataFrame, share: float, seed: int, key: str = KEY) -> DataFrame:
@@ -109,16 +112,15 @@ def hash_positions(
     groups = list(group_cols)
     hashed = with_hash(df, seed, purpose, key)
     n = hashed.count()
-    bits = 0 if n <= ROWS_PER_BUCKET else min(MAX_BUCKET_BITS, math.ceil(math.log2(n / ROWS_PER_BUCKET)))
+    bits = math.ceil(math.log2(max(1, n / ROWS_PER_BUCKET)))
     bucketed = hashed.withColumn("_bucket", F.shiftright(F.col(HASH), 64 - bits) if bits else F.lit(0).cast("long"))
     counts = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (group, bucket): at most 2^MAX_BUCKET_BITS per group, so this window and
-    # the broadcast below are bounded by the bucket count, not by rows.
+    # One row per (group, bucket), so this window sees one row for about ROWS_PER_BUCKET.
     w = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*groups, "_bucket").orderBy(HASH, key)
     numbered = bucketed.withColumn("_rn", F.row_number().over(inner))
-    joined = numbered.join(F.broadcast(offsets), on=[*groups, "_bucket"], how="inner")
+    joined = numbered.join(offsets, on=[*groups, "_bucket"], how="inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
         HASH, "_bucket", "_rn", "_offset"
     )

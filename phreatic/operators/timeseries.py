@@ -86,7 +86,7 @@ def backfill_columns(df: DataFrame, station: Sequence[str], day: str, columns: S
     )
 
 
-def lags_long(
+def lags_wide(
     df: DataFrame,
     station: Sequence[str],
     day: str,
@@ -95,23 +95,37 @@ def lags_long(
     backfill: bool = False,
     key: str = KEY,
 ) -> DataFrame:
-    """(key, source_column, lag, value) for every panel row, lagged column and lag."""
+    """Key and day of every panel row with a column ``<name>_lag_<j>`` for each column and lag."""
     keys = [f"_station{i}" for i in range(len(station))]
     base = df.select(
         key, *[F.col(s).alias(k) for s, k in zip(station, keys)], day, *[F.col(c).cast("double").alias(c) for c in columns]
     )
     lagged = lag_columns(base, keys, day, columns, n_lags, key)
-    names = [_lag_name(c, j) for c in columns for j in range(1, n_lags + 1)]
+    lags = {_lag_name(c, j): f"{c}_lag_{j}" for c in columns for j in range(1, n_lags + 1)}
     if backfill:
-        lagged = backfill_columns(lagged.select(key, *keys, day, "_rn", *names), keys, day, names, key)
+        lagged = backfill_columns(lagged.select(key, *keys, day, "_rn", *lags), keys, day, list(lags), key)
+    return lagged.select(key, day, *[F.col(c).alias(name) for c, name in lags.items()])
+
+
+def lags_long(
+    df: DataFrame,
+    station: Sequence[str],
+    day: str,
+    columns: Sequence[str],
+    n_lags: int,
+    backfill: bool = False,
+    key: str = KEY,
+) -> DataFrame:
+    """(key, source_column, lag, value) for every panel row, lagged column and lag."""
+    wide = lags_wide(df, station, day, columns, n_lags, backfill, key)
     cells = F.array(
         *[
-            F.struct(F.lit(c).alias("source_column"), F.lit(j).alias("lag"), F.col(_lag_name(c, j)).alias("value"))
+            F.struct(F.lit(c).alias("source_column"), F.lit(j).alias("lag"), F.col(f"{c}_lag_{j}").alias("value"))
             for c in columns
             for j in range(1, n_lags + 1)
         ]
     )
-    return lagged.select(key, F.inline(cells))
+    return wide.select(key, F.inline(cells))
 
 
 def month_gaps(df: DataFrame, group: str, day: str) -> DataFrame:

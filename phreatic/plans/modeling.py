@@ -8,11 +8,13 @@ named by a fingerprint of the input and parameters, each with a completion marke
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from itertools import product
 from multiprocessing.pool import ThreadPool
 from statistics import fmean
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
@@ -50,8 +52,9 @@ def _labelled(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
 
 
 def _split(spark: SparkSession, df: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
+    # The wide rows are computed once; finding the cutoff and splitting then read them back.
     ensure_checkpoint_dir(spark)
-    return sampling.split_column(df, share, seed).checkpoint(eager=True)
+    return sampling.split_column(df.checkpoint(eager=True), share, seed)
 
 
 def _holdout_output(model: PipelineModel, holdout: DataFrame, labels: list[str]) -> DataFrame:
@@ -204,33 +207,30 @@ def build_feature_cache(spark: SparkSession, training: DataFrame, labels: list[s
     """Stores label codes and feature-matrix columns of the training rows, once.
 
     The weather statistics are fitted on these rows and stored beside the table. A table
-    is reused only when its completion marker exists and its recorded parameters match;
-    an interrupted write has no marker and is rebuilt.
+    is reused only when the completion marker names it with the same parameters; each
+    build writes a new version and names it last, so an interrupted one is never read.
     """
     marker = f"{path}/_COMPLETE"
-    if models._exists(spark, marker) and models._read_text(spark, f"{path}/params.json") == _params_text(params, labels):
-        table = spark.read.parquet(f"{path}/features")
-        return table, WeatherGapFillerModel.load(f"{path}/weather")
+    made_with = json.loads(json.dumps({"params": params, "labels": labels}))
+    known = json.loads(models.read_text(spark, marker) or "{}")
+    if known.get("made_with") == made_with:
+        table = spark.read.parquet(f"{path}/{known['version']}/features")
+        return table, WeatherGapFillerModel.load(f"{path}/{known['version']}/weather")
+    version = uuid4().hex
     weather = WeatherGapFiller().fit(training)
     features = FeatureBlocks().transform(weather.transform(training))
-    features.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *FEATURE_MATRIX_COLUMNS).write.mode("overwrite").parquet(
-        f"{path}/features"
+    features.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *FEATURE_MATRIX_COLUMNS).write.parquet(
+        f"{path}/{version}/features"
     )
-    weather.write().overwrite().save(f"{path}/weather")
-    models._write_text(spark, f"{path}/params.json", _params_text(params, labels))
-    models._write_text(spark, marker, "")
-    return spark.read.parquet(f"{path}/features"), weather
-
-
-def _params_text(params: dict, labels: list[str]) -> str:
-    import json
-
-    return json.dumps({"params": params, "labels": labels}, sort_keys=True)
+    weather.write().save(f"{path}/{version}/weather")
+    models.write_text(spark, marker, json.dumps({"version": version, "made_with": made_with}))
+    return spark.read.parquet(f"{path}/{version}/features"), weather
 
 
 def _training_rows(spark: SparkSession, folder: str, sample_rows: int, seed: int) -> tuple[DataFrame, list[str]]:
     df, labels = _labelled(spark, folder)
-    return sampling.sample_exact(df, sample_rows, seed), labels
+    keys = distinct_well_readings(spark, folder, [KEY, TARGET]).filter(F.col(TARGET).isNotNull())
+    return sampling.sample_exact(df, sample_rows, seed, keys=keys), labels
 
 
 def feature_cache_build(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:

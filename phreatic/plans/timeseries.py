@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.dates import parse_date
-from phreatic.operators.timeseries import lags_long, month_gaps
+from phreatic.functions.dates import calendar_parts, parse_date
+from phreatic.operators.timeseries import lags_long, lags_wide, month_gaps
 from phreatic.presets import NEVER_LAGGED
 from phreatic.schema import KEY, MEASUREMENT_DATE, STATION_CODE, STATION_LATITUDE, STATION_LONGITUDE, numeric_columns
 from phreatic.sources.tables import distinct_rows, read_well_readings
@@ -38,6 +38,14 @@ def backfilled_lag_features(spark: SparkSession, folder: str, n_lags: int = 2) -
     return lags_long(panel, [STATION_LONGITUDE, STATION_LATITUDE], "_day", columns, n_lags, backfill=True)
 
 
+def time_series_features(spark: SparkSession, folder: str, n_lags: int = 2) -> DataFrame:
+    """Calendar features of each reading's date with its station's gap-filled lags, one column a lag."""
+    panel, columns = _panel(spark, folder)
+    lags = lags_wide(panel, [STATION_LONGITUDE, STATION_LATITUDE], "_day", columns, n_lags, backfill=True)
+    calendar = [part.alias(name) for name, part in calendar_parts(F.col("_day")).items()]
+    return lags.select(KEY, *calendar, *[f"{c}_lag_{j}" for c in columns for j in range(1, n_lags + 1)])
+
+
 def station_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of whole calendar months in which a station has no reading."""
     days = read_well_readings(spark, folder).select(STATION_CODE, parse_date(F.col(MEASUREMENT_DATE)).alias("day"))

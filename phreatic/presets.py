@@ -70,7 +70,6 @@ NEVER_LAGGED = (
 )
 
 # Target categories of the groundwater level.
-LEVEL_CATEGORIES = ("Very Low", "Low", "Average", "High", "Very High")
 
 # Rule-based stand-in prediction by month of the measurement date, used to exercise the
 # evaluation operators without a model: months -> category; unreadable dates -> Average.

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+
+from phreatic.operators import models
 from phreatic.plans import modeling
 
 
@@ -15,3 +20,33 @@ def test_feature_cache_is_rebuilt_when_the_readings_change(spark, tiny, tmp_path
     expected = readings.where("row_index % 2 = 0 AND piezo_groundwater_level_category IS NOT NULL")
     half = modeling.feature_cache_build(spark, str(tmp_path)).count()
     assert half == expected.select("row_index").distinct().count() < whole
+
+
+def test_a_stopped_save_leaves_the_model_before_it_in_use(spark, tmp_path, monkeypatch):
+    table = spark.createDataFrame([(1.0,), (3.0,)], "x double")
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features")]).fit(table)
+    path = str(tmp_path / "model")
+    assert not models.StoredModel.exists(spark, path)
+    models.StoredModel(fitted, ["first"]).save(spark, path)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(models, "write_text", stop)
+        models.StoredModel(fitted, ["second"]).save(spark, path)
+    first = models.StoredModel.load(spark, path)
+    assert first.labels == ["first"]
+    models.StoredModel(fitted, ["third"]).save(spark, path)
+    third = models.StoredModel.load(spark, path)
+    assert third.labels == ["third"] and third.version != first.version
+
+
+def test_design_matrix_codes_text_sparsely(spark):
+    rows = [(1.0, "a"), (None, ""), (3.0, "a"), (5.0, None)]
+    train = spark.createDataFrame(rows, "x double, kind string")
+    design = models.DesignMatrix().fit(train)
+    assert design.feature_names() == ["x", "kind_", "kind_a"]
+    new = spark.createDataFrame([(None, "b"), (2.0, None), (4.0, "")], "x double, kind string")
+    vectors = [r.features.toArray().tolist() for r in design.transform(new).collect()]
+    assert vectors == [[3, 0, 0], [2, 0, 1], [4, 1, 0]]
