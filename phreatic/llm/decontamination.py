@@ -5,8 +5,9 @@
    window without a hit shares no shingle with the item and cannot be similar to it.
 2. Windows and items get 64-bit SimHash fingerprints. Pairs within the radius agree in at
    least one of ``radius + 1`` blocks of bits, so the block test loses none of them.
-3. Pairs that are left are compared exactly, by weighted Jaccard similarity of their shingles:
-   a shingle that several items share counts half.
+3. Pairs that are left are compared exactly, by the Jaccard similarity of their shingles. They
+   are compared again with shingles that several items share counting half, so that an item
+   is also found by the part that is its own; the larger similarity counts.
 
 Everything runs as Spark SQL expressions. Words are compared in lower case without ASCII
 punctuation. Texts and items of fewer than five words have no shingle and never match.
@@ -141,7 +142,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
     both = shared_rare + COMMON_WEIGHT * shared_common
     window_weight = F.size(F.array_distinct("window_hashes")) - (1 - COMMON_WEIGHT) * shared_common
     item_weight = F.size("rare") + COMMON_WEIGHT * F.size("common")
-    scored = near.select("doc_id", "item_id", "start", (both / (window_weight + item_weight - both)).alias("similarity"))
+    weighted = both / (window_weight + item_weight - both)
+    shared = shared_rare + shared_common
+    plain = shared / (F.size(F.array_distinct("window_hashes")) + F.size("rare") + F.size("common") - shared)
+    scored = near.select("doc_id", "item_id", "start", F.greatest(plain, weighted).alias("similarity"))
     return (
         scored.where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")

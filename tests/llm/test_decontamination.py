@@ -34,8 +34,9 @@ def expected(texts, items):
                 # A shingle of several items counts half only where the item has it.
                 both = sum(map(weight, window & set(wanted)))
                 total = len(window - set(wanted)) + sum(map(weight, set(wanted)))
-                if both / total >= 0.75:
-                    found[doc_id, item_id] = max(found.get((doc_id, item_id), 0), both / total)
+                similarity = max(both / total, len(window & set(wanted)) / len(window | set(wanted)))
+                if similarity >= 0.75:
+                    found[doc_id, item_id] = max(found.get((doc_id, item_id), 0), similarity)
     return found
 
 
@@ -66,3 +67,13 @@ def test_leaks_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(len(texts))} - {doc_id for doc_id, _ in leaks}
     assert kept.columns == table.columns
     assert find_leaks(table.limit(0), bench).count() == find_leaks(table, bench.limit(0)).count() == 0
+
+
+def test_changed_copy_of_an_item_under_two_ids_is_a_leak(spark):
+    words = [f"word{i}" for i in range(48)]
+    bench = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words))], "item_id long, text string")
+    words[24] = "other"
+    table = documents(spark, ["before " * 9 + " ".join(words) + " after" * 9, "nothing of it"])
+    leaks = {(r.doc_id, r.item_id): (r.start, round(r.similarity, 9)) for r in find_leaks(table, bench).collect()}
+    assert leaks == {(0, 1): (9, round(39 / 49, 9)), (0, 2): (9, round(39 / 49, 9))}
+    assert [r.doc_id for r in without_leaks(table, bench).collect()] == [1]
