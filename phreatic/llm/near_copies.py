@@ -13,6 +13,10 @@ Documents with the same shingles count as one. The others are joined in a metric
    outliers become pivots themselves, one after the other, until all are connected or
    compared; the triangle inequality rules out the far ones. Large regions are split into parts,
    each with the pivot and the outliers.
+5. Where a region has too many outliers for one task, they and the documents in their reach form
+   new, smaller regions around new pivots, again and again. When that no longer thins them out,
+   they are cut into blocks by their distance to the pivot, and blocks within the radius of each
+   other are compared two by two. So no task ever holds more than a fixed number of documents.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.llm.repeats import PACKED, WINDOWS_TOGETHER, _runs, first_owners, pack, packed_batch, unpack
@@ -33,8 +37,10 @@ from phreatic.sources.tables import table_path
 SHINGLE_WORDS = 5
 #: Least similarity in hundredths: 100 * shared >= 75 * all.
 PERCENT = 75
-#: Documents of one region that a task compares together.
+#: Documents of one region that a task compares with each other, or with as many others.
 PART_DOCUMENTS = 2_000
+#: Largest distance of linked documents.
+RADIUS = 1 - PERCENT / 100
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, size of each text's set, and the distinct shingle hashes by text, ascending.
@@ -246,7 +252,7 @@ def _outlier_links(group: pa.Table) -> pa.Table:
             break
         pivot = rest[0]
         waiting[pivot] = False
-        near = np.abs(distance - distance[pivot]) <= 1 - PERCENT / 100 + 1e-9
+        near = np.abs(distance - distance[pivot]) <= RADIUS + 1e-9
         found = np.flatnonzero(region.linked(pivot)[0] & near & (component != component[pivot]))
         merged, first = np.unique(component[found], return_index=True)
         left += [region.ids[pivot]] * len(first)
@@ -255,23 +261,84 @@ def _outlier_links(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
 
-def _links(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of documents that connect all linked documents of all regions."""
-    parts = regions.groupBy("pivot").agg((F.floor(F.count("*") / PART_DOCUMENTS) + 1).cast("int").alias("parts"))
-    members = regions.join(parts, "pivot").where("doc_id <> pivot")
-    placed = members.select("doc_id", "pivot", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    heads = parts.select(F.col("pivot").alias("doc_id"), "pivot", everywhere)
-    shape = "pivot long, part int, doc_id long, linked boolean, distance double"
-    near = stored(
-        placed.union(heads).join(sets, "doc_id").groupBy("pivot", "part").applyInArrow(_near_pivot, shape)
+def _smaller_regions(cells: DataFrame, turn: int) -> DataFrame:
+    """(doc_id, pivot) where each rare shingle has one pivot, a new one each turn, and all its documents."""
+    pivots = cells.groupBy("hash").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("pivot"))
+    return cells.join(pivots, "hash").select("doc_id", "pivot").distinct()
+
+
+def _blocks(crowded: DataFrame) -> DataFrame:
+    """Copies of a region's documents so that all that may link meet in a part of at most two blocks.
+
+    Bands are as wide as the radius, so links lie in one band or in two next to each other.
+    The first band is the pivot's circle, which is connected already.
+    """
+    banded = crowded.withColumn("band", F.greatest(F.ceil(F.col("distance") / RADIUS - 1e-6), F.lit(1)).cast("int"))
+    sizes = banded.groupBy("pivot", "band").agg((F.floor(F.count("*") / PART_DOCUMENTS) + 1).cast("int").alias("blocks"))
+    sizes = sizes.groupBy("pivot").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
+    placed = banded.join(F.broadcast(sizes), "pivot").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")[F.col("band")]).cast("int")
     )
-    outliers = near.where("NOT linked").select("doc_id", "pivot", "linked", "distance")
-    copies = outliers.join(parts, "pivot").select("doc_id", "pivot", everywhere, "linked", "distance")
-    circle = near.where("linked").join(outliers.select("pivot").distinct(), "pivot", "left_semi")
-    together = circle.select("doc_id", "pivot", "part", "linked", "distance").union(copies)
-    found = together.join(sets, "doc_id").groupBy("pivot", "part").applyInArrow(_outlier_links, "a long, b long")
-    return near.where("linked AND doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).union(found)
+
+    def meet(step: int) -> Column:
+        band, block = F.col("band"), F.col("block")
+        others = F.sequence(F.lit(0), F.try_element_at("blocks", band + step) - 1)
+
+        def part(other: Column) -> Column:
+            first, second = {-1: (other, block), 0: (F.least(block, other), F.greatest(block, other)), 1: (block, other)}[step]
+            return F.concat_ws(" ", F.least(band, band + step), F.greatest(band, band + step), first, second)
+
+        return F.coalesce(F.when((band > 1) | (step != 0), F.transform(others, part)), F.array().cast("array<string>"))
+
+    parts = F.explode(F.concat(meet(-1), meet(0), meet(1))).alias("part")
+    return placed.select("doc_id", "pivot", parts, "linked", "distance")
+
+
+def _links(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of documents that connect all linked documents that share a rare shingle."""
+    regions, turn, before = _regions(cells), 0, None
+    shape = "pivot long, part int, doc_id long, linked boolean, distance double"
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+
+    def compared(together: DataFrame) -> DataFrame:
+        return together.join(sets, "doc_id").groupBy("pivot", "part").applyInArrow(_outlier_links, "a long, b long")
+
+    links = None
+    while True:
+        parts = regions.groupBy("pivot").agg((F.floor(F.count("*") / PART_DOCUMENTS) + 1).cast("int").alias("parts"))
+        members = regions.join(parts, "pivot").where("doc_id <> pivot")
+        placed = members.select("doc_id", "pivot", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
+        heads = parts.select(F.col("pivot").alias("doc_id"), "pivot", everywhere)
+        near = stored(
+            placed.union(heads).join(sets, "doc_id").groupBy("pivot", "part").applyInArrow(_near_pivot, shape)
+        )
+        found = near.where("linked AND doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+        links = found if links is None else links.union(found)
+        outliers = near.where("NOT linked").select("doc_id", "pivot", "linked", "distance")
+        full = stored(
+            outliers.groupBy("pivot")
+            .agg(F.count("*").alias("outliers"), F.min("distance").alias("nearest"))
+            .where(F.col("outliers") > PART_DOCUMENTS)
+            .select("pivot", "nearest")
+        )
+        crowded = None
+        if full.count():
+            full = F.broadcast(full)
+            # The pivot is in every part of its region but counts once; its links are all known.
+            crowded = near.where("doc_id <> pivot").join(full, "pivot")
+            crowded = stored(crowded.where(F.col("distance") >= F.col("nearest") - RADIUS - 1e-9))
+            near, outliers = (rows.join(full, "pivot", "left_anti") for rows in (near, outliers))
+        copies = outliers.join(parts, "pivot").select("doc_id", "pivot", everywhere, "linked", "distance")
+        circle = near.where("linked").join(outliers.select("pivot").distinct(), "pivot", "left_semi")
+        links = links.union(compared(circle.select("doc_id", "pivot", "part", "linked", "distance").union(copies)))
+        if crowded is None:
+            return links
+        waiting = stored(crowded.select("doc_id").distinct())
+        count = waiting.count()
+        if before is not None and count > before / 2:
+            return links.union(compared(_blocks(crowded)))
+        before, turn = count, turn + 1
+        regions = stored(_smaller_regions(cells.join(waiting, "doc_id", "left_semi"), turn))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -317,7 +384,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(written(chosen, "near_copies"), "doc_id", "left_semi")
     sets = written(_sets(texts).where("size > 0").dropDuplicates(["doc_id"]), "shingle_sets")
-    components = connected(_links(_regions(stored(_rare_shingles(sets))), sets))
+    components = connected(_links(stored(_rare_shingles(sets)), sets))
     groups = classes.join(components, F.col("first_id") == F.col("doc_id"), "left").select(
         F.col("set_id").alias("group_id"), F.coalesce("component_id", "first_id").alias("component_id")
     )

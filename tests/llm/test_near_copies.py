@@ -49,6 +49,26 @@ def test_components_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {group for _, group in wanted.values()}
 
 
+def test_tasks_stay_small_when_texts_share_passages_but_do_not_link(spark, monkeypatch):
+    compare = near_copies._outlier_links
+
+    def bounded(group):
+        if group.num_rows > 100:
+            raise ValueError(f"{group.num_rows} documents in one task")
+        return compare(group)
+
+    monkeypatch.setattr(near_copies, "PART_DOCUMENTS", 30)
+    monkeypatch.setattr(near_copies, "_outlier_links", bounded)
+    rng = random.Random(5)
+    passages = [random_text(200 + i, 20) for i in range(12)]
+    texts = ["".join(rng.sample(passages, 5)) for _ in range(300)]
+    texts += [edited(texts[i], i, 2) for i in range(0, 60, 2)]
+    texts += [passages[0] + " ".join(rng.sample(passages[1:], 3)) for _ in range(100)]
+    wanted = expected(texts)
+    rows = near_copies.near_copy_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == wanted
+
+
 def test_odd_tables(spark):
     assert near_copies.near_copy_groups(documents(spark, [])).count() == 0
     assert near_copies.near_copy_groups(documents(spark, ["", None])).count() == 2
