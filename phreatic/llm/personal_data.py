@@ -1,10 +1,10 @@
-"""Personal data in texts: fixed patterns, and labels that the patterns' finds teach.
+"""Personal data in texts: fixed patterns, and contexts that the patterns' finds teach.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern and check.
-They seed a search for identifiers of other forms: a label such as ``contact:`` that mostly
-stands before known entities is a good pattern, and what else stands behind good patterns is
-probably an identifier too. Labels and values form a graph whose scores are refined in a few
-rounds; only values behind labels of high confidence are added.
+They seed a search for identifiers of other forms: the one to three words before or after a
+value are its contexts. A context such as ``contact:`` or ``call me on`` in which mostly known
+values stand is trusted, and what else stands there is an identifier too. It counts as known in the
+next round, where it can support contexts that no fixed pattern reaches.
 
 Everything runs as Spark SQL expressions. Positions are code points, ends exclusive.
 """
@@ -30,14 +30,22 @@ PATTERNS = {
 #: Text that every match of a pattern contains, where there is one.
 HINTS = {"email": "@", "phone": "+"}
 KINDS = list(PATTERNS)
-LABELLED = r"(?<![^\s])[\p{L}]{2,30}+\x20?[:=#]\x20?[^\s,;]++"
+#: Six characters or more with a digit, after white space or a label such as ``id=``.
+VALUE = (
+    r"(?<![^\s:=#])(?=[^\s,;0-9]*+[0-9])"
+    r"(?:(?<=(?<!\S)\p{L}{2,30}\x20?[:=#]\x20?)|(?<!\S)(?!\p{L}{2,30}+\x20?[:=#]))"
+    r"[^\s,;]{6,}(?<=[\p{L}0-9])"
+)
+CONTEXT_WORDS = 3
+#: Characters on each side of a value in which its context words are looked for.
+CONTEXT_CHARACTERS = 100
 
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """Rounds of scoring, known entities a label needs, and the confidence it must reach."""
+    """Rounds of learning, known values a context needs, and the share of them it must reach."""
 
     rounds: int = 3
     least_known: int = 5
@@ -84,11 +92,11 @@ def _checked(kind: str, found: Column) -> Column:
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
-    """Rows without their text, with ``entities`` by pattern and ``labelled`` values.
+    """Rows without their text, with ``entities`` by pattern and other ``candidates``.
 
     A NULL text has none. Only numbers long enough for a card are located.
     """
-    others = [name for name in documents.columns if name not in ("text", "entities", "labelled")]
+    others = [name for name in documents.columns if name not in ("text", "entities", "candidates")]
     text = F.col("text")
     rows = documents.select(*others, F.coalesce(text, F.lit("")).alias("text"))
     # A text without 16 digits has no card; the check is cheaper than locating every number.
@@ -96,81 +104,90 @@ def find_entities(documents: DataFrame) -> DataFrame:
     found = {kind: _found(text, pattern, HINTS.get(kind)) for kind, pattern in PATTERNS.items()}
     found["ip"] = F.when(text.rlike(PATTERNS["ip"]), found["ip"])
     found["card"] = F.when(F.col("has_card"), found["card"])
-    found["label"] = F.when(text.rlike(r"[:=#]"), _found(text, LABELLED, None))
+    found["value"] = F.when(text.rlike("[0-9]"), _found(text, VALUE, None))
     rows = rows.select(*others, *(column.alias(f"found_{kind}") for kind, column in found.items()))
     valid = [_checked(kind, F.col(f"found_{kind}")) for kind in KINDS]
-    return rows.select(*others, F.concat(*valid).alias("entities"), _spans("label", F.col("found_label")).alias("labelled"))
-
-
-def labelled_values(found: DataFrame, key: str) -> DataFrame:
-    """One row per labelled value: key, label, value with its position, and whether it is known."""
-    rows = found.where(F.size("labelled") > 0).select(key, "entities", F.explode("labelled").alias("span"))
-    label = F.regexp_extract(F.col("span.value"), r"^[\p{L}]+\x20?[:=#]\x20?", 0)
-    rows = rows.select(key, "entities", "span", label.alias("mark"))
-    rows = rows.withColumn("at", F.col("span.start") + F.length("mark"))
-    known = F.filter("entities", lambda entity: entity["start"] == F.col("at"))
-    rows = rows.withColumn("entity", F.get(known, F.lit(0)))
-    return rows.select(
-        key,
-        F.lower(F.trim("mark")).alias("label"),
-        F.coalesce("entity.value", F.substr("span.value", F.length("mark") + 1)).alias("value"),
-        F.col("at").alias("start"),
-        F.col("entity").isNotNull().alias("known"),
-    )
+    return rows.select(*others, F.concat(*valid).alias("entities"), _spans("labelled", F.col("found_value")).alias("candidates"))
+
+
+def _contexts(text: Column, span: Column) -> Column:
+    """The one to three words before a value, and those after it, in lower case."""
+    first = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
+    before = F.substring(text, first + 1, span["start"] - first)
+    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARACTERS))
+
+    def runs(part: Column, side: str) -> Column:
+        words = F.array_remove(F.split(F.lower(part), r"\s+"), "")
+
+        def run(count: Column) -> Column:
+            some = F.slice(words, -count if side == "before" else F.lit(1), count)
+            return F.when(F.size(words) >= count, F.concat_ws(" ", F.lit(side), some))
 
+        return F.transform(F.sequence(F.lit(1), F.lit(CONTEXT_WORDS)), run)
 
-def trusted_labels(values: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Labels of high confidence, by scoring labels and values in turn.
+    return F.array_compact(F.concat(runs(before, "before"), runs(after, "after")))
 
-    A label scores the mean of its distinct values, one unknown value added; a value that no
-    pattern knows scores as its best label did in the round before.
+
+def _values(text: Column) -> Column:
+    """Entities and the candidates outside them: value, start, whether it is known, and its contexts."""
+
+    def free(span: Column) -> Column:
+        return ~F.exists("entities", lambda entity: (entity["start"] < span["end"]) & (entity["end"] > span["start"]))
+
+    def describe(span: Column) -> Column:
+        known = (span["kind"] != "labelled").alias("known")
+        return F.struct(
+            span["value"].alias("value"), span["start"].alias("start"), known, _contexts(text, span).alias("contexts")
+        )
+
+    return F.transform(F.concat("entities", F.filter("candidates", free)), describe)
+
+
+def trusted_contexts(values: DataFrame, settings: Bootstrap) -> DataFrame:
+    """Contexts in which mostly known values stand, one unknown value added.
+
+    Values in trusted contexts are known from the next round on.
     """
-    pairs = values.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("known"))
-    # A label with too few known values can never be trusted, so its values are not looked at.
-    supported = pairs.groupBy("label").agg(F.sum("known").alias("known_values"))
-    edges = stored(pairs.join(supported.where(F.col("known_values") >= settings.least_known), "label", "left_semi"))
-    scored = edges.withColumn("score", F.col("known"))
-    labels = None
+    pairs = values.select(F.explode("contexts").alias("context"), "value", "known")
+    pairs = pairs.groupBy("context", "value").agg(F.max("known").alias("known"))
+    # A context of too few values can never be trusted, whatever is learned.
+    wide = pairs.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= settings.least_known)
+    edges = stored(pairs.join(wide, "context", "left_semi"))
+    scored, trusted = edges, None
     for _ in range(settings.rounds):
-        labels = stored(
-            scored.groupBy("label")
-            .agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
+        support = F.count_if("known")
+        trusted = stored(
+            scored.groupBy("context")
+            .agg(support.alias("support"), (support / (F.count("*") + 1)).alias("confidence"))
+            .where((F.col("support") >= settings.least_known) & (F.col("confidence") >= settings.confidence))
+            .select("context")
         )
-        best = edges.join(labels, "label").groupBy("value").agg(F.max("confidence").alias("best"))
-        scored = edges.join(best, "value", "left").withColumn(
-            "score", F.greatest("known", F.coalesce("best", F.lit(0.0)))
-        )
-    return labels.where(F.col("confidence") >= settings.confidence).select("label")
+        learned = edges.join(trusted, "context", "left_semi").select("value", F.lit(True).alias("learned")).distinct()
+        scored = edges.join(learned, "value", "left").withColumn("known", F.col("known") | F.coalesce("learned", F.lit(False)))
+    return trusted
 
 
 def personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """Rows without their text, with ``entities`` and the ``learned`` identifiers behind trusted labels.
+    """Rows without their text, with ``entities`` and the ``learned`` identifiers in trusted contexts.
 
     Learned identifiers have kind ``labelled``, a digit, and six characters or more.
     """
-    found = stored(find_entities(documents).withColumn("row_key", F.monotonically_increasing_id()))
-    values = labelled_values(found, "row_key")
+    keyed = documents.withColumn("row_key", F.monotonically_increasing_id()).withColumn("row_text", F.col("text"))
+    found = find_entities(keyed).withColumn("row_values", _values(F.col("row_text")))
+    found = stored(found.drop("row_text", "candidates"))
+    values = found.select("row_key", F.inline("row_values"))
+    span = F.struct(
+        F.lit("labelled").alias("kind"), "start", (F.col("start") + F.length("value")).alias("end"), "value"
+    )
     new = (
-        values.where(~F.col("known") & (F.length("value") >= 6) & F.col("value").rlike("[0-9]"))
-        .join(trusted_labels(values, settings), "label", "left_semi")
+        values.where(~F.col("known"))
+        .select("row_key", span.alias("span"), F.explode("contexts").alias("context"))
+        .join(trusted_contexts(values, settings), "context", "left_semi")
         .groupBy(F.col("row_key").alias("new_key"))
-        .agg(
-            F.sort_array(
-                F.collect_list(
-                    F.struct(
-                        F.lit("labelled").alias("kind"),
-                        "start",
-                        (F.col("start") + F.length("value")).alias("end"),
-                        "value",
-                    )
-                )
-            ).alias("learned")
-        )
-    )
-    joined = found.join(new, found["row_key"] == new["new_key"], "left")
-    return joined.withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>"))).drop(
-        "row_key", "new_key", "labelled"
+        .agg(F.sort_array(F.collect_set("span")).alias("learned"))
     )
+    joined = found.drop("row_values").join(new, F.col("row_key") == F.col("new_key"), "left")
+    return joined.withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>"))).drop("row_key", "new_key")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,3 +59,15 @@ def test_labels_that_announce_known_entities_find_others(spark):
     assert [tuple(e) for e in rows[12].learned] == [("labelled", 11, 21, "ZX-99817-Q")]
     assert all(not rows[i].learned for i in rows if i != 12)
     assert personal_data(documents(spark, [])).count() == 0
+
+
+def test_prose_contexts_are_learned_and_support_others(spark):
+    # Sentences, addresses and identifiers made up for the test.
+    codes = [f"KD-{70000 + i}-X" for i in range(10)]
+    texts = [f"You can reach me under user{i}@mail.example" for i in range(50)]
+    texts += [f"You can reach me under {code}." for code in codes]
+    texts += [f"So my account number is {code}" for code in codes]
+    texts += ["So my account number is QQ-123456", "The parcel weighs 1234567 grams"]
+    rows = {r.doc_id: [e.value for e in r.learned] for r in personal_data(documents(spark, texts)).collect()}
+    assert [rows[50 + i] for i in range(10)] == [[code] for code in codes]
+    assert rows[70] == ["QQ-123456"] and rows[71] == []
