@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phreatic.llm.rows import small_batches
 from phreatic.llm.storage import stored
-from phreatic.llm.tokens import CachedEncoder
+from phreatic.llm.tokens import shared_encoder
 from phreatic.sources.tables import table_path
 
 END_OF_DOCUMENT = 0
 #: Pieces that one task packs together; at most one sequence a task stays half empty.
 PIECES_PER_TASK = 20_000
-_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -49,25 +49,23 @@ def token_pieces(documents: DataFrame, rank_file: str, longest: int) -> DataFram
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(rank_file)
+        encoder = shared_encoder(rank_file)
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-        for whole in batches:
-            for first in range(0, whole.num_rows, _ROWS):
-                batch = whole.slice(first, _ROWS)
-                rows = []
-                texts = [text or "" for text in batch.column("text").to_pylist()]
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    cuts = [0, *range(total % longest or longest, total + 1, longest)]
-                    rows += [
-                        (doc_id, i, a, b - a, ids[4 * a : 4 * b])
-                        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
-                    ]
-                names = ["doc_id", "piece", "start", "length", "ids"]
-                kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                columns = zip(*rows, strict=True)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+        for batch in small_batches(batches):
+            rows = []
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+                ids += end
+                total = len(ids) // 4
+                cuts = [0, *range(total % longest or longest, total + 1, longest)]
+                rows += [
+                    (doc_id, i, a, b - a, ids[4 * a : 4 * b])
+                    for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
+                ]
+            names = ["doc_id", "piece", "start", "length", "ids"]
+            kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            columns = zip(*rows, strict=True)
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     schema = T.StructType(
         [

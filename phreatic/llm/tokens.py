@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import base64
 import re
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered by one task before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Words remembered by one process before it starts afresh.
+CACHED_WORDS = 200_000
 
 _UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -39,7 +40,7 @@ class CachedEncoder:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         units = [None if _OTHER_SPACE.search(text) else _UNIT.findall(text) for text in texts]
-        self._learn({unit for found in units if found for unit in found} - self._known.keys())
+        self._learn([unit for unit in {u for found in units if found for u in found} if unit not in self._known])
         known = self._known.__getitem__
         return [
             self._plain(text) if found is None else b"".join(map(known, found))
@@ -49,7 +50,7 @@ class CachedEncoder:
     def _plain(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
-    def _learn(self, units: set[str]) -> None:
+    def _learn(self, units: list[str]) -> None:
         joined = []
         for unit in units:
             if unit[0] in " \n" and unit[-1] not in " \n":
@@ -65,3 +66,9 @@ class CachedEncoder:
             for unit, cut in zip(some, cuts.tolist(), strict=True):
                 self._known[unit] = data[start * 4 : cut * 4]
                 start = cut
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(rank_file: str) -> CachedEncoder:
+    """The encoder that the tasks of a process use in turn, so that they share its words."""
+    return CachedEncoder(rank_file)
