@@ -40,18 +40,29 @@ BLOCKS = (
 DOCUMENTS = "part int, first long, doc_id long, n_tokens long, ids binary"
 
 
+def halves(ids: np.ndarray) -> bytes:
+    """The low 16 bits of all ids, then the high ones: mostly zeros, which any codec removes."""
+    return np.ascontiguousarray(ids, dtype="<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def joined(halved: list[bytes]) -> np.ndarray:
+    """The ids of several documents from their ``halves``, one after the other."""
+    parts = [np.frombuffer(own, dtype="<u2").reshape(2, -1).T for own in halved]
+    return np.concatenate([np.empty((0, 2), dtype="<u2"), *parts]).reshape(-1).view("<u4")
+
+
 def token_ids(documents: DataFrame, rank_file: str, end: int = END_OF_TEXT) -> DataFrame:
-    """doc_id and ids (little-endian 32-bit, closed by ``end``) of every document; a NULL text is empty."""
+    """doc_id and ``halves`` of the ids, closed by ``end``, of every document; a NULL text is empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, mark = shared_encoder(rank_file), np.array([end], dtype="<u4").tobytes()
         for batch in small_batches(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = pa.array([found + mark for found in encoder.encode(texts)], pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+            found = [halves(np.frombuffer(ids + mark, dtype="<u4")) for ids in encoder.encode(texts)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "halves"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(encode, "doc_id long, ids binary")
+    return rows.mapInArrow(encode, "doc_id long, halves binary")
 
 
 def token_counts(tokens: DataFrame) -> list[int]:
@@ -59,14 +70,14 @@ def token_counts(tokens: DataFrame) -> list[int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
-        for batch in small_batches(batches, "ids"):
-            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype="<u4"))
+        for batch in small_batches(batches, "halves"):
+            found = np.bincount(joined(batch.column("halves").to_pylist()))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["token", "n"])
 
-    found = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect()
+    found = tokens.select("halves").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect()
     counts = [0] * (1 + max((token for token, _ in found), default=-1))
     for token, n in found:
         counts[token] = n
@@ -74,7 +85,7 @@ def token_counts(tokens: DataFrame) -> list[int]:
 
 
 def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Write (doc_id, ids) as a new folder of coded files, in ascending doc_id order.
+    """Write (doc_id, halves) as a new folder of coded files, in ascending doc_id order.
 
     Rows without a doc_id come first; rows that repeat one stay separate documents. Each row
     needs at least one token.
@@ -89,41 +100,41 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, first = Coder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
-        ids: list[bytes] = []
+        halved: list[bytes] = []
         size = 0
 
         def block() -> pa.RecordBatch:
-            joined = b"".join(ids)
-            coded = coder.encode(np.frombuffer(joined, dtype="<u4"))
+            ids = joined(halved)
+            coded = coder.encode(ids)
             row = {
                 "part": part,
                 "first": first,
                 "tokens": size,
                 "doc_ids": np.array([doc_id or 0 for doc_id in doc_ids], dtype="<i8").tobytes(),
                 "missing_ids": np.packbits([doc_id is None for doc_id in doc_ids]).tobytes(),
-                "lengths": np.array([len(own) // 4 for own in ids], dtype="<i8").tobytes(),
+                "lengths": np.array([len(own) // 4 for own in halved], dtype="<i8").tobytes(),
                 "words": coded[0].astype("<u4").tobytes(),
                 "begins": coded[1].astype("<i8").tobytes(),
                 "states": coded[2].astype("<u8").tobytes(),
-                "checksum": zlib.crc32(joined),
+                "checksum": zlib.crc32(ids),
             }
             kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6, pa.int64()]
             return pa.record_batch([pa.array([v], k) for v, k in zip(row.values(), kinds, strict=True)], names=[*row])
 
-        for batch in small_batches(batches, "ids"):
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+        for batch in small_batches(batches, "halves"):
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("halves").to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                ids.append(own)
+                halved.append(own)
                 size += len(own) // 4
                 if size >= BLOCK_TOKENS:
                     yield block()
                     first, size = first + size, 0
                     doc_ids.clear()
-                    ids.clear()
-        if ids:
+                    halved.clear()
+        if halved:
             yield block()
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "halves")
     ordered.mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks")
 
 

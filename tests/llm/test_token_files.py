@@ -15,7 +15,7 @@ from phreatic.llm import entropy
 from phreatic.session import shared_path
 from tests.llm.rows import documents, odd_texts, random_text
 
-TOKENS = "doc_id long, ids binary"
+TOKENS = "doc_id long, halves binary"
 
 
 def packed(ids):
@@ -44,11 +44,11 @@ def test_files_keep_order_and_odd_ids(spark, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 100)
     random = np.random.default_rng(4)
     rows = [(i * 37 % 501 - 250, random.integers(0, 40, 1 + i % 60).tolist()) for i in range(501)]
-    rows += [(None, [7]), (None, [8, 9]), (3, [1, 2, 3]), (3, [5] * 3000), (2**62, [50_256])]
+    rows += [(None, [7]), (None, [8, 9]), (3, [1, 2, 3]), (3, [5] * 3000), (2**62, [50_256, 70_000])]
     path, merging = shared_path(spark, "tokens", uuid.uuid4().hex), "spark.sql.adaptive.coalescePartitions.enabled"
     # So small a table would otherwise be written by one task.
     spark.conf.set(merging, "false")
-    token_files.write_tokens(spark.createDataFrame([(i, packed(ids)) for i, ids in rows], TOKENS).repartition(7), path)
+    token_files.write_tokens(spark.createDataFrame([(i, token_files.halves(np.array(ids))) for i, ids in rows], TOKENS).repartition(7), path)
     spark.conf.unset(merging)
     found = sorted(token_files.read_tokens(spark, path).collect(), key=lambda r: r.start)
     assert sorted(((r.doc_id, r.ids) for r in found), key=str) == sorted(((i, bytearray(packed(x))) for i, x in rows), key=str)
@@ -59,7 +59,7 @@ def test_files_keep_order_and_odd_ids(spark, monkeypatch):
 
 def test_damage_is_noticed_and_empty_tables_stay_empty(spark):
     path, damaged, empty = (shared_path(spark, "tokens", uuid.uuid4().hex) for _ in range(3))
-    token_files.write_tokens(spark.createDataFrame([(1, packed(range(50)))], TOKENS), path)
+    token_files.write_tokens(spark.createDataFrame([(1, token_files.halves(np.arange(50)))], TOKENS), path)
     spark.read.parquet(f"{path}/frequencies").write.parquet(f"{damaged}/frequencies")
     changed = spark.read.parquet(f"{path}/blocks").withColumn("checksum", F.col("checksum") + 1)
     changed.write.parquet(f"{damaged}/blocks")
