@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.llm.repeats import PACKED, WINDOWS_TOGETHER, _runs, first_owners, pack, packed_batch, unpack
+from phreatic.llm.repeats import PACKED, _runs, bucket_count, first_owners, pack, packed_batch, unpack
 from phreatic.llm.storage import stored, written
 from phreatic.llm.words import hash_words, mix
 from phreatic.sources.tables import table_path
@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Documents of one region that a task compares with each other, or with as many others.
 PART_DOCUMENTS = 2_000
+#: Shingles that a task settles together; bounds its memory.
+SHINGLES_TOGETHER = 500_000
 #: Largest distance of linked documents.
 RADIUS = 1 - PERCENT / 100
 
@@ -90,7 +92,7 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
 
     Shingles that meet within a task are counted there, and one of each is sent on.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(documents)
 
     def ask(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         edges, owners, first = first_owners(*map(np.concatenate, zip(*found, strict=True)))
@@ -110,7 +112,7 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
                 if len(hashes):
                     found.append((hashes[lower], np.repeat(_digest(sizes, hashes), sizes)[lower]))
                     size += len(found[-1][0])
-                if size >= WINDOWS_TOGETHER:
+                if size >= SHINGLES_TOGETHER:
                     yield ask(found)
                     found, size = [], 0
         if found:

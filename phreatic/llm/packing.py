@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phreatic.llm.rows import small_batches
-from phreatic.llm.storage import stored
+from phreatic.llm.storage import written
 from phreatic.llm.tokens import shared_encoder
 from phreatic.sources.tables import table_path
 
 END_OF_DOCUMENT = 0
-#: Pieces that one task packs together; at most one sequence a task stays half empty.
+#: Pieces and tokens that one task packs together; at most one sequence a task stays half empty.
 PIECES_PER_TASK = 20_000
+TOKENS_PER_TASK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -116,11 +117,12 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 def pack(pieces: DataFrame, capacity: Capacity) -> DataFrame:
     """Add sequence_id and offset to rows with a ``length`` column, keeping every other column.
 
-    Rows are dealt evenly over tasks of about ``PIECES_PER_TASK`` pieces, and each task fills
-    its own sequences. An empty table stays empty.
+    Rows are dealt evenly over tasks of about ``PIECES_PER_TASK`` pieces or ``TOKENS_PER_TASK`` tokens,
+    and each task fills its own sequences. An empty table stays empty.
     """
-    pieces = stored(pieces)
-    tasks = pieces.count() // PIECES_PER_TASK + 1
+    pieces = written(pieces, "pieces")
+    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    tasks = max(count // PIECES_PER_TASK, (tokens or 0) // TOKENS_PER_TASK) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -137,12 +139,15 @@ def pack(pieces: DataFrame, capacity: Capacity) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
-    return pack_rows(spark.read.parquet(table_path(folder, "documents")))
+    """Where every document's pieces lie in sequences of 2048 tokens, with a checksum of their ids."""
+    return pack_rows(spark.read.parquet(table_path(folder, "documents")), keep_ids=False)
 
 
-def pack_rows(documents: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """Tokenize and pack documents; ids are replaced by their CRC-32."""
+def pack_rows(documents: DataFrame, capacity: Capacity = Capacity(), keep_ids: bool = True) -> DataFrame:
+    """Tokenize and pack documents; rows hold the CRC-32 of their ids, and the ids if wanted.
+
+    The ids of a sequence, joined by ``offset``, are ready for training.
+    """
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(documents, rank_file, capacity.tokens)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = token_pieces(documents, rank_file, capacity.tokens).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces if keep_ids else pieces.drop("ids"), capacity)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.llm.rows import carried, unpacked
 from phreatic.llm.spans import count_kind, span_text
 from phreatic.llm.storage import stored
 from phreatic.sources.tables import table_path
@@ -92,22 +93,22 @@ def _checked(kind: str, found: Column) -> Column:
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
-    """Rows without their text, with ``entities`` by pattern and other ``candidates``.
+    """``row``, all columns but the text, with ``entities`` by pattern and other ``candidates``.
 
     A NULL text has none. Only numbers long enough for a card are located.
     """
-    others = [name for name in documents.columns if name not in ("text", "entities", "candidates")]
     text = F.col("text")
-    rows = documents.select(*others, F.coalesce(text, F.lit("")).alias("text"))
+    rows = carried(documents, F.coalesce(text, F.lit("")).alias("text"))
     # A text without 16 digits has no card; the check is cheaper than locating every number.
     rows = rows.withColumn("has_card", text.rlike(r"[0-9](?:[\x20-]?[0-9]){15}"))
     found = {kind: _found(text, pattern, HINTS.get(kind)) for kind, pattern in PATTERNS.items()}
     found["ip"] = F.when(text.rlike(PATTERNS["ip"]), found["ip"])
     found["card"] = F.when(F.col("has_card"), found["card"])
     found["value"] = F.when(text.rlike("[0-9]"), _found(text, VALUE, None))
-    rows = rows.select(*others, *(column.alias(f"found_{kind}") for kind, column in found.items()))
+    rows = rows.select("row", *(column.alias(f"found_{kind}") for kind, column in found.items()))
     valid = [_checked(kind, F.col(f"found_{kind}")) for kind in KINDS]
-    return rows.select(*others, F.concat(*valid).alias("entities"), _spans("labelled", F.col("found_value")).alias("candidates"))
+    others = _spans("labelled", F.col("found_value")).alias("candidates")
+    return rows.select("row", F.concat(*valid).alias("entities"), others)
 
 
 def _contexts(text: Column, span: Column) -> Column:
@@ -170,11 +171,12 @@ def trusted_contexts(values: DataFrame, settings: Bootstrap) -> DataFrame:
 def personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """Rows without their text, with ``entities`` and the ``learned`` identifiers in trusted contexts.
 
-    Learned identifiers have kind ``labelled``, a digit, and six characters or more.
+    Learned identifiers have kind ``labelled``, a digit, and six characters or more. A caller's column
+    with the name of a result is kept, and the result gets an underscore after its name.
     """
-    keyed = documents.withColumn("row_key", F.monotonically_increasing_id()).withColumn("row_text", F.col("text"))
-    found = find_entities(keyed).withColumn("row_values", _values(F.col("row_text")))
-    found = stored(found.drop("row_text", "candidates"))
+    own = carried(documents, "text", F.monotonically_increasing_id().alias("row_key"), F.col("text").alias("row_text"))
+    found = find_entities(own).select("row.*", "entities", "candidates")
+    found = stored(found.withColumn("row_values", _values(F.col("row_text"))).drop("row_text", "candidates"))
     values = found.select("row_key", F.inline("row_values"))
     span = F.struct(
         F.lit("labelled").alias("kind"), "start", (F.col("start") + F.length("value")).alias("end"), "value"
@@ -187,7 +189,8 @@ def personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
         .agg(F.sort_array(F.collect_set("span")).alias("learned"))
     )
     joined = found.drop("row_values").join(new, F.col("row_key") == F.col("new_key"), "left")
-    return joined.withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>"))).drop("row_key", "new_key")
+    learned = F.coalesce("learned", F.array().cast(f"array<{_SPAN}>")).alias("learned")
+    return unpacked(joined.select("row", "entities", learned))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

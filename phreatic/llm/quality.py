@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phreatic.llm.rows import carried, unpacked
 from phreatic.llm.storage import stored
 from phreatic.llm.words import Words, hash_words
 from phreatic.sources.tables import table_path
@@ -78,12 +79,9 @@ def _duplicate_lines(words: Words, text_bounds: np.ndarray) -> np.ndarray:
     return counts
 
 
-def measure(documents: DataFrame, keep_text: bool = True) -> DataFrame:
-    """Add the word, symbol and repetition counts to each row; a NULL text has no words.
-
-    Columns that already bear a count's name are replaced.
-    """
-    kept = documents.drop(*COUNTS)
+def measure(documents: DataFrame, host: str, keep_text: bool = True) -> DataFrame:
+    """Host, counts and ``row``, all other columns, of each document; a NULL text has no words."""
+    kept = carried(documents, F.col(host).alias("host"), "text")
     names = [name for name in kept.columns if keep_text or name != "text"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +137,7 @@ def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def host_rates(judged: DataFrame, host: str) -> DataFrame:
+def host_rates(judged: DataFrame) -> DataFrame:
     """Documents, failures and shrunk failure rate of each host; a NULL host is a host.
 
     The beta prior has the mean and variance of the hosts' rates, less the variance that
@@ -147,7 +145,7 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
     """
     failed = F.col("base_failed") | (F.col("soft_failed") > 0)
     hosts = stored(
-        judged.groupBy(F.col(host).alias("host")).agg(
+        judged.groupBy("host").agg(
             F.count("*").alias("host_documents"), F.sum(failed.cast("long")).alias("host_failures")
         )
     )
@@ -162,22 +160,23 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
     return hosts.withColumn("host_rate", shrunk)
 
 
-def with_verdicts(judged: DataFrame, rates: DataFrame, host: str, rules: Rules) -> DataFrame:
+def with_verdicts(judged: DataFrame, rates: DataFrame, rules: Rules) -> DataFrame:
     """Add host_rate and ``kept`` to judged documents."""
     rates = rates.select("host", "host_rate")
-    joined = judged.drop("host_rate").join(rates, judged[host].eqNullSafe(rates["host"]), "left")
+    joined = judged.join(rates, judged["host"].eqNullSafe(rates["host"]), "left")
     allowed = F.when(rates["host_rate"] <= rules.trusted_rate, 1).otherwise(0)
     verdict = ~F.col("base_failed") & (F.col("soft_failed") <= allowed)
-    return joined.withColumn("kept", verdict).drop(rates["host"])
+    return joined.withColumn("kept", verdict).drop("host")
 
 
 def quality_verdicts(documents: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """Every row of ``documents`` without its text, with counts, host rate and ``kept``.
 
-    An empty table gives an empty result.
+    An empty table gives an empty result. A caller's column with the name of a result is kept, and
+    the result gets an underscore after its name.
     """
-    judged = stored(judge(measure(documents, keep_text=False), rules))
-    return with_verdicts(judged, host_rates(judged, host), host, rules)
+    judged = stored(judge(measure(documents, host, keep_text=False), rules))
+    return unpacked(with_verdicts(judged, host_rates(judged), rules))
 
 
 def good_documents(documents: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
@@ -186,9 +185,9 @@ def good_documents(documents: DataFrame, host: str = "source", rules: Rules = Ru
     Texts are measured twice, once to count per host and once to filter, so that no text is
     shuffled or stored.
     """
-    rates = host_rates(judge(measure(documents, keep_text=False), rules), host)
-    judged = judge(measure(documents), rules)
-    return with_verdicts(judged, rates, host, rules).where("kept").select(documents.columns)
+    rates = host_rates(judge(measure(documents, host, keep_text=False), rules))
+    judged = judge(measure(documents, host), rules)
+    return unpacked(with_verdicts(judged, rates, rules).where("kept").select("row", "text")).select(documents.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

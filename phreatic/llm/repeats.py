@@ -6,13 +6,12 @@ maximal paths, which are runs of consecutive windows at known positions, and the
 
 Edges travel as packed arrays of 64-bit hashes, grouped by document. Each task first settles the
 edges that meet within its own rows, so an edge that very many documents hold is asked for once
-a task and not once a document. Answers return packed by document too. A task holds one shuffle
-partition of texts, so ``spark.sql.shuffle.partitions`` must grow with the input.
+a task and not once a document. Answers return packed by document too. Texts and edges are dealt
+over buckets of bounded size, each settled by itself.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -23,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phreatic.llm.rows import carried, unpacked
 from phreatic.llm.words import hash_words
 from phreatic.sources.tables import table_path
 
 WINDOW_WORDS = 13
 #: Windows that a task settles together; bounds its memory.
 WINDOWS_TOGETHER = 2_000_000
+#: Bytes of text whose windows, or whose documents, share a bucket on average.
+BUCKET_BYTES = 32_000_000
 
 PACKED = "bucket int, settled boolean, owners binary, counts binary, edges binary"
 _NAMES = ["bucket", "settled", "owners", "counts", "edges"]
@@ -86,6 +88,12 @@ def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return edges, np.repeat(owners, counts)
 
 
+def bucket_count(documents: DataFrame) -> int:
+    """Buckets for the texts of a table: one for each shuffle partition, or more to keep each small."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES + 1)
+
+
 def shared_edges(documents: DataFrame, words: int, buckets: int) -> DataFrame:
     """Edges of each document that a document with a smaller id has too, packed by ``owner % buckets``."""
 
@@ -126,19 +134,19 @@ def remove_repeats(documents: DataFrame, words: int = WINDOW_WORDS) -> DataFrame
 
     Adds n_words (before), and ``spans``, the removed runs of words as (start, end). Kept words
     are joined by one space. Windows are judged on the input, not on what is left. A row
-    without a doc_id loses nothing and takes nothing from others; a NULL text becomes empty.
+    without a doc_id loses nothing and takes nothing from others; a NULL text becomes empty. A
+    caller's column with the name of a result is kept, and the result gets an underscore.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(documents)
     removed = shared_edges(documents, words, buckets)
-    others = [name for name in documents.columns if name not in ("text", "n_words", "spans", "row_bucket")]
     bucket = F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(buckets)), F.lit(0)).cast("int")
-    rows = documents.select(*others, "text", bucket.alias("row_bucket"))
+    rows = carried(documents, F.col("doc_id").cast("long").alias("doc_id"), "text", bucket.alias("row_bucket"))
 
     def cut(batch: pa.Table, answers: pa.Table) -> pa.Table:
         edges, owners = unpack(answers)
         order = np.argsort(owners, kind="stable")
         edges, owners = edges[order], owners[order]
-        doc_ids, texts = batch.column("doc_id").cast(pa.int64()), batch.column("text")
+        doc_ids, texts = batch.column("doc_id"), batch.column("text")
         known = pc.fill_null(doc_ids, 0).to_numpy()
         ends = np.where(doc_ids.is_valid(), np.searchsorted(owners, known, "right"), 0)
         starts = np.where(doc_ids.is_valid(), np.searchsorted(owners, known), 0)
@@ -160,13 +168,12 @@ def remove_repeats(documents: DataFrame, words: int = WINDOW_WORDS) -> DataFrame
                 found = list(compress(found, ~gone[:-1]))
             kept.append(b" ".join(found).decode())
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        columns = [*(batch.column(name) for name in others)]
-        columns += [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(spans, kind)]
-        return pa.table(columns, names=[*others, "text", "n_words", "spans"])
+        columns = [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(spans, kind)]
+        return pa.table([batch.column("row"), *columns], names=["row", "text", "n_words", "spans"])
 
     added = T._parse_datatype_string("text string, n_words long, spans array<struct<start:int,end:int>>").fields
-    schema = T.StructType([*(documents.schema[name] for name in others), *added])
-    return rows.groupBy("row_bucket").cogroup(removed.groupBy("bucket")).applyInArrow(cut, schema)
+    schema = T.StructType([rows.schema["row"], *added])
+    return unpacked(rows.groupBy("row_bucket").cogroup(removed.groupBy("bucket")).applyInArrow(cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

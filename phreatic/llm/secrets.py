@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.llm.rows import carried, small_batches, unpacked
 from phreatic.llm.spans import count_kind, span_text
 from phreatic.session import fingerprint, shared_path
 from phreatic.sources.tables import table_path
@@ -97,23 +98,27 @@ def update_ledger(versions: DataFrame, path: str, ledger: str) -> DataFrame:
 
 
 def secret_findings(versions: DataFrame, path: str, ledger: str) -> DataFrame:
-    """Every row of ``versions`` without its text, with its blob and the spans found in it."""
+    """Every row of ``versions`` without its text, with its blob and the spans found in it.
+
+    A caller's column called ``blob`` or ``spans`` is kept, and the result gets an underscore.
+    """
     findings = update_ledger(versions, path, ledger)
-    others = [name for name in versions.columns if name not in ("text", "blob", "spans")]
-    return versions.select(*others, content_address(F.col("text")).alias("blob")).join(findings, "blob", "left")
+    rows = carried(versions, content_address(F.col("text")).alias("blob"))
+    return unpacked(rows.join(findings, "blob", "left"))
 
 
 def redact_secrets(documents: DataFrame, ledger: str, mark: str = "[secret]") -> DataFrame:
     """Replace every secret by ``mark``; rows without one are unchanged. ``n_chars`` follows the text."""
     found = update_ledger(documents, "doc_id", ledger).where(F.size("spans") > 0)
-    found = found.withColumnsRenamed({"blob": "found_blob", "spans": "found_spans"})
-    joined = documents.join(found, content_address(documents["text"]) == found["found_blob"], "left")
+    rows = carried(documents, "text", content_address(F.col("text")).alias("blob"))
+    joined = rows.join(found, "blob", "left").select("row", "text", "spans")
+    schema = joined.drop("spans").schema
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = []
             for text, spans in zip(
-                batch.column("text").to_pylist(), batch.column("found_spans").to_pylist(), strict=True
+                batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True
             ):
                 parts, done = [], 0
                 for span in spans or []:
@@ -121,12 +126,9 @@ def redact_secrets(documents: DataFrame, ledger: str, mark: str = "[secret]") ->
                         parts += [text[done : span["start"]], mark]
                     done = max(done, span["end"])
                 texts.append("".join([*parts, text[done:]]) if parts else text)
-            at = batch.schema.get_field_index("text")
-            columns = [*batch.columns[:-1]]
-            columns[at] = pa.array(texts, batch.schema.field(at).type)
-            yield pa.record_batch(columns, names=batch.schema.names[:-1])
+            yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
-    clean = joined.select(*documents.columns, "found_spans").mapInArrow(redact, documents.schema)
+    clean = unpacked(joined.mapInArrow(redact, schema)).select(documents.columns)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in clean.columns else clean
 
 

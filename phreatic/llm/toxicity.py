@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phreatic.llm.rows import carried, unpacked
 from phreatic.llm.words import hash_words
 from phreatic.sources.tables import table_path
 
@@ -148,22 +149,21 @@ def learn(documents: DataFrame, labels: DataFrame, label: str, training_rows: in
 def toxicity_scores(documents: DataFrame, machine: Machine) -> DataFrame:
     """Every row of ``documents`` without its text, with ``score`` from 0 to 1.
 
-    A NULL or empty text gets the score of a text without any known term.
+    A NULL or empty text gets the score of a text without any known term. A caller's column called
+    ``score`` is kept, and the result is then ``score_``.
     """
-    others = [name for name in documents.columns if name not in ("text", "score")]
+    rows = carried(documents, "text")
     shared = documents.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [margins(shared.value, *terms) for terms in text_terms(batch.column("text"))]
             margin = np.concatenate(found) if found else np.zeros(0)
-            columns = [*(batch.column(name) for name in others), pa.array(1 / (1 + np.exp(-np.clip(margin, -700, 700))))]
-            yield pa.record_batch(columns, names=[*others, "score"])
+            scores = pa.array(1 / (1 + np.exp(-np.clip(margin, -700, 700))))
+            yield pa.record_batch([batch.column("row"), scores], names=["row", "score"])
 
-    fields = [documents.schema[name] for name in others]
-    return documents.select(*others, "text").mapInArrow(
-        score, T.StructType([*fields, T.StructField("score", T.DoubleType())])
-    )
+    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
+    return unpacked(rows.mapInArrow(score, schema))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def warc_record(resolved: DataFrame) -> DataFrame:
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write pages (page_id, url, html) as deduplicated archives into a new folder."""
-    records = warc_record(resolve_revisits(pages))
+    records = warc_record(resolve_revisits(pages.select("page_id", "url", "html")))
     records.write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
 
 

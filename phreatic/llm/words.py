@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+#: Places in a word that have byte codes of their own; later ones derive theirs from these.
+_PLACES = 64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NOT_ALPHANUMERIC = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
@@ -31,23 +32,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_LOWER = np.arange(256)
+#: One random-looking number for each byte at each place, so that no two short words add up alike by design.
+_CODES = mix(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64) * _BASE)
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_LOWER_CODES = _BYTE_CODES[_LOWER]
 
 
-_kept_powers = [np.ones(1, dtype=np.uint64)] * 2
-
-
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``count`` powers of the base and of its inverse, kept between slices."""
-    if len(_kept_powers[0]) < count:
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            powers = np.full(max(count, SLICE_BYTES * 2), base)
-            powers[0] = 1
-            _kept_powers[i] = np.cumprod(powers)
-    return _kept_powers[0][:count], _kept_powers[1][:count]
+def _word_hashes(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of each word from the bytes of all words in a row."""
+    ends = np.cumsum(lengths)
+    places = np.arange(len(data)) - np.repeat(ends - lengths, lengths)
+    codes = _CODES[(places % _PLACES) * 256 + data]
+    late = np.flatnonzero(places >= _PLACES)
+    codes[late] = mix(codes[late] + (places[late] // _PLACES).astype(np.uint64) * _BASE)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(codes, dtype=np.uint64)])
+    return mix(sums[ends] - sums[ends - lengths] + lengths.astype(np.uint64))
 
 
 @dataclass
@@ -115,9 +114,6 @@ def hash_words(
         starts_here[inner] = word[inner]
         ends_here[inner - 1] = word[inner - 1]
         starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
-        powers, inverses = _powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * powers[:-1], out=sums[1:])
-        # One inverse power a word brings all words to a common position.
-        hashes = mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+        bytes_of_words = data[word]
+        hashes = _word_hashes(_LOWER[bytes_of_words] if lower else bytes_of_words, ends - starts)
         yield Words(row, data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))

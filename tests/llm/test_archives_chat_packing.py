@@ -117,3 +117,15 @@ def test_pieces_hold_the_ids_of_whole_texts(spark):
     packed = packing.pack_rows(documents(spark, texts))
     assert packed.count() == packed.select("sequence_id", "offset").distinct().count()
     assert packing.pack_rows(documents(spark, [])).count() == 0
+    sequences = {}
+    for row in sorted(packed.collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequences.setdefault(row.sequence_id, []).append(row)
+    texts_back = {}
+    for rows in sequences.values():
+        ids = np.frombuffer(b"".join(r.ids for r in rows), dtype="<u4")
+        assert len(ids) <= 2048
+        for row in rows:
+            texts_back.setdefault(row.doc_id, {})[row.piece] = ids[row.offset : row.offset + row.length].tolist()
+    for i, text in enumerate(texts):
+        ids = [token for piece in sorted(texts_back[i]) for token in texts_back[i][piece]]
+        assert ids.pop() == 0 and plain.decode(ids, skip_special_tokens=False) == (text or "")

@@ -44,7 +44,7 @@ def expected(text):
 
 def test_entities_equal_the_plain_patterns(spark):
     texts = [*TEXTS, *odd_texts()]
-    rows = {r.doc_id: [tuple(e) for e in r.entities] for r in find_entities(documents(spark, texts)).collect()}
+    rows = {r.row.doc_id: [tuple(e) for e in r.entities] for r in find_entities(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
         assert rows[i] == expected(text), i
     assert sum(map(len, rows.values())) > 30

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import phreatic.llm.repeats as repeats
-from tests.llm.rows import DOCUMENTS, WORD, odd_texts, random_text
+from tests.llm.rows import DOCUMENTS, WORD, documents, odd_texts, random_text
 
 
 def expected(rows):
@@ -24,6 +24,15 @@ def expected(rows):
     return sorted(left, key=str)
 
 
+def test_words_that_mirror_each_other_differ(spark):
+    # Sequences of this shape have equal polynomial hashes modulo a power of two, whatever the base.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    mirrored = word.translate(str.maketrans("ab", "ba"))
+    rows = documents(spark, [f"{one} " + " ".join(map(str, range(12))) for one in (word, mirrored, word)])
+    left = {r.doc_id: r.text for r in repeats.remove_repeats(rows).collect()}
+    assert left[1].startswith(mirrored) and left[2] == ""
+
+
 def test_removal_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats, "WINDOWS_TOGETHER", 500)
     passage, license_line = random_text(3, 60), random_text(4, 13)
