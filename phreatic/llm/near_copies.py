@@ -40,7 +40,7 @@ PERCENT = 75
 #: Documents of one region that a task compares with each other, or with as many others.
 PART_DOCUMENTS = 2_000
 #: Shingles that a task settles together; bounds its memory.
-SHINGLES_TOGETHER = 500_000
+SHINGLES_TOGETHER = 250_000
 #: Largest distance of linked documents.
 RADIUS = 1 - PERCENT / 100
 

@@ -30,7 +30,7 @@ WINDOW_WORDS = 13
 #: Windows that a task settles together; bounds its memory.
 WINDOWS_TOGETHER = 2_000_000
 #: Bytes of text whose windows, or whose documents, share a bucket on average.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 8_000_000
 
 PACKED = "bucket int, settled boolean, owners binary, counts binary, edges binary"
 _NAMES = ["bucket", "settled", "owners", "counts", "edges"]
