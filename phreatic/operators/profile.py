@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phreatic.operators.moments import co_moments
 from phreatic.operators.quantiles import exact_quantiles
 from phreatic.schema import KEY, type_name
 
@@ -55,17 +56,20 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, key: str
     """Type, distinct values, missing count and share, mean, min, max, mode and mode share.
 
     Missing counts as one distinct value. In text columns missing competes for the mode;
-    in numeric columns only present values do. Mode ties go to the value whose first row
+    in numeric columns only where nothing is present. Mode ties go to the value whose first row
     (smallest key) comes first. Percentages are rounded half-even to one decimal.
     """
     columns = list(columns or df.columns)
     types = {c: type_name(df.schema[c].dataType) for c in columns}
     numeric = {c: _is_numeric(df, c) for c in columns}
+    whole = {c: isinstance(df.schema[c].dataType, T.IntegralType) for c in columns}
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 (F.col(c).cast("double") if numeric[c] else F.lit(None).cast("double")).alias("num"),
+                # Doubles cannot tell large whole numbers apart.
+                (F.col(c).cast("long") if whole[c] else F.lit(None).cast("long")).alias("whole"),
                 (F.lit(None).cast("string") if numeric[c] else F.col(c).cast("string")).alias("txt"),
                 F.col(c).isNull().alias("missing"),
             )
@@ -74,13 +78,13 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, key: str
     )
     values = (
         df.select(F.col(key).alias("_key"), F.inline(cells))
-        .groupBy("column_name", "num", "txt", "missing")
+        .groupBy("column_name", "num", "whole", "txt", "missing")
         .agg(F.count(F.lit(1)).alias("n"), F.min("_key").alias("first_key"))
     )
     numeric_names = [c for c in columns if numeric[c]]
     is_num = F.col("column_name").isin(numeric_names) if numeric_names else F.lit(False)
-    rank = F.struct((-F.col("n")).alias("neg_n"), F.col("first_key"))
-    competes = F.when(~is_num | ~F.col("missing"), rank)
+    # Present numbers come before missing ones, however many there are.
+    competes = F.struct((is_num & F.col("missing")).alias("last"), (-F.col("n")).alias("neg_n"), F.col("first_key"))
     prof = values.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -93,10 +97,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, key: str
     type_map = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
     present = F.col("rows") - F.col("n_missing")
     mode_missing = F.col("mode.missing")
-    mode_pct = F.when(
-        F.col("mode").isNotNull(),
-        F.when(mode_missing, F.col("mode.n") * 100.0 / F.col("rows")).otherwise(F.col("mode.n") * 100.0 / present),
-    )
+    mode_pct = F.col("mode.n") * 100.0 / F.when(mode_missing, F.col("rows")).otherwise(present)
     return prof.select(
         "column_name",
         F.element_at(type_map, F.col("column_name")).alias("data_type"),
@@ -122,7 +123,7 @@ def compare_columns(known: DataFrame, new: DataFrame, columns: Sequence[str]) ->
     numeric = [c for c in columns if _is_numeric(known, c)]
     text = [c for c in columns if c not in numeric]
     stats = known.agg(
-        F.struct(*[(F.count_if(F.col(c).isNull()) * 100.0 / F.count("*")).alias(c) for c in columns]).alias("missing"),
+        F.struct(*[F.try_divide(F.count_if(F.col(c).isNull()) * 100.0, F.count("*")).alias(c) for c in columns]).alias("missing"),
         *[
             F.struct(*[how(c).alias(c) for c in numeric]).alias(name)
             for name, how in (("mean", F.avg), ("deviation", F.stddev_samp), ("low", F.min), ("high", F.max))
@@ -276,48 +277,17 @@ def approx_column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.
 def correlation_pairs(df: DataFrame, columns: Sequence[str], absolute: bool = False) -> DataFrame:
     """Pearson r of every ordered pair, diagonal included, over rows where both are present.
 
-    NULL with fewer than two such rows or when either column is constant on them. Each
-    pair takes three centred sums, which stay exact for values far from zero. Pairs are
-    aggregated in chunks of ``PAIRS_PER_PASS`` so each generated aggregate stays small;
-    the chunks read the same input plan, whose shuffle is computed once and reused. The
-    expressions are written as SQL text, so building the plan costs one call per chunk.
+    NULL with fewer than two such rows or when either column is constant on them. The rows are
+    read once (see ``co_moments``), and values far from zero keep their precision.
     """
-    cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    parts = [
-        _correlation_chunk(df, cols, pairs[k : k + PAIRS_PER_PASS], absolute)
-        for k in range(0, len(pairs), PAIRS_PER_PASS)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-PAIRS_PER_PASS = 40
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _correlation_chunk(df: DataFrame, cols: list[str], pairs: list[tuple[int, int]], absolute: bool) -> DataFrame:
-    x = [f"CAST({_quote(c)} AS DOUBLE)" for c in cols]
-    aggs = []
-    for i, j in pairs:
-        aggs += [f"regr_{k}({x[j]}, {x[i]}) AS {k}_{i}_{j}" for k in ("sxx", "syy", "sxy")]
-    row = df.selectExpr(*[_quote(c) for c in cols]).agg(*[F.expr(a) for a in aggs])
-    structs = []
-    for i, j in pairs:
-        # Rounding can push |r| a hair past 1, so present values are clamped.
-        ratio = f"try_divide(sxy_{i}_{j}, sqrt(sxx_{i}_{j}) * sqrt(syy_{i}_{j}))"
-        r = f"IF({ratio} IS NULL, CAST(NULL AS DOUBLE), greatest(-1.0D, least(1.0D, {ratio})))"
-        if absolute:
-            r = f"abs({r})"
-        structs.append(f"struct('{cols[i]}' AS column_a, '{cols[j]}' AS column_b, {r} AS r)")
-        if i != j:
-            structs.append(f"struct('{cols[j]}' AS column_a, '{cols[i]}' AS column_b, {r} AS r)")
-    return row.selectExpr(f"inline(array({', '.join(structs)}))")
+    pairs = co_moments(df, columns)
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+    r = F.try_divide(F.col("s_ab"), F.sqrt("s_aa") * F.sqrt("s_bb"))
+    # Rounding can push |r| a hair past 1, or off it for a column with itself.
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.when(varies, F.when(F.col("a") == F.col("b"), 1.0).otherwise(clamped))
+    names = F.array(*map(F.lit, columns))
+    return pairs.select(names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), (F.abs(r) if absolute else r).alias("r"))
 
 
 def schema_listing(schema: T.StructType) -> list[tuple[int, str, str]]:

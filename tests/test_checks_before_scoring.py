@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from phreatic.operators.profile import compare_columns
+from phreatic.operators.profile import column_profile, compare_columns
 from phreatic.operators.features import nearest_site_distance
 from phreatic.operators.timeseries import month_gaps
 from phreatic.plans import features, modeling, profiling
@@ -37,6 +37,21 @@ def test_compare_columns(spark):
     assert all(row.n_new_rows == 0 and not row.mean_shift for row in compare_columns(known, known, known.columns).collect())
 
 
+def test_an_empty_training_table_gives_a_result(spark):
+    new = spark.createDataFrame([(4.0, "x"), (None, "y")], "n double, t string")
+    found = {row[0]: tuple(row)[1:] for row in compare_columns(new.limit(0), new, new.columns).collect()}
+    assert found == {"n": (None, 50.0, None, 1), "t": (None, 0.0, None, 2)}
+
+
+def test_profile_of_missing_and_large_numbers(spark):
+    rows = [(i, None, 2**60 + i // 2) for i in range(5)]
+    table = spark.createDataFrame(rows, "row_index long, gone double, large long")
+    found = {row.column_name: row for row in column_profile(table).collect()}
+    gone = found["gone"]
+    assert (gone.n_distinct, gone.pct_missing, gone.mode_num, gone.mode_pct, gone.mean) == (1, 100.0, None, 100.0, None)
+    assert (found["large"].n_distinct, found["large"].mode_pct) == (3, 40.0)
+
+
 def test_every_scoring_column_is_compared(spark, tiny):
     assert profiling.scoring_file_check(spark, tiny).count() == 62
 
