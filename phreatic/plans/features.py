@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.dates import calendar_parts, parse_date
 from phreatic.operators import features as feat
 from phreatic.operators import impute
+from phreatic.operators.nearest import nearest_sites
 from phreatic.presets import WEATHER_DROPPED
 from phreatic.schema import (
     DISTANCE_COLUMNS,
@@ -20,6 +21,8 @@ from phreatic.schema import (
     SITE_LATITUDES,
     SITE_LONGITUDES,
     STATION_FEATURE_COLUMNS,
+    STATION_LATITUDE,
+    STATION_LONGITUDE,
     USAGE_SLOTS,
     VOLUME_SLOTS,
 )
@@ -125,6 +128,23 @@ def nearest_site_distance(spark: SparkSession, folder: str) -> DataFrame:
     return feat.nearest_site_distance(read_well_readings(spark, folder))
 
 
+def nearest_withdrawal_site(spark: SparkSession, folder: str) -> DataFrame:
+    """The withdrawal site nearest to each station, among the sites of all readings.
+
+    Positions with a missing part or outside the globe are left out.
+    """
+    readings = read_well_readings(spark, folder)
+
+    def places(pairs: list[tuple[str, str]]) -> DataFrame:
+        found = [F.struct(F.col(lon).alias("longitude"), F.col(lat).alias("latitude")) for lon, lat in pairs]
+        rows = readings.select(F.inline(F.array(*found)))
+        return rows.where("longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90").distinct()
+
+    sites = places(list(zip(SITE_LONGITUDES, SITE_LATITUDES, strict=True)))
+    found = nearest_sites(places([(STATION_LONGITUDE, STATION_LATITUDE)]), sites)
+    return found.withColumnsRenamed({"longitude": "station_longitude", "latitude": "station_latitude"})
+
+
 def nearest_point_distance(spark: SparkSession, folder: str, latitude: float = 46.5, longitude: float = 2.5) -> DataFrame:
     """Km from one given point to the nearest withdrawal site of each reading."""
     return feat.nearest_site_distance(read_well_readings(spark, folder), point=(F.lit(latitude), F.lit(longitude)))

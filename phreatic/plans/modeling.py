@@ -35,7 +35,14 @@ from phreatic.presets import (
 )
 from phreatic.schema import KEY, TARGET
 from phreatic.session import ensure_checkpoint_dir, fingerprint, shared_path
-from phreatic.sources.tables import WELL_READINGS, distinct_scoring_readings, distinct_well_readings, table_path
+from phreatic.sources.deliveries import first_deliveries
+from phreatic.sources.tables import (
+    WELL_READINGS,
+    distinct_scoring_readings,
+    distinct_well_readings,
+    read_delivery_lines,
+    table_path,
+)
 
 log = logging.getLogger(__name__)
 
@@ -313,6 +320,31 @@ def score_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
     return score_readings(spark, stored, scoring, f"{model_path}_scored")
 
 
+def judge_deliveries(spark: SparkSession, stored: models.StoredModel, lines: DataFrame) -> DataFrame:
+    """Per delivery file, how many labelled readings a stored model gets right, and the score to beat.
+
+    A reading delivered again counts for the file that brought it first. ``majority_share`` is what
+    always guessing the file's most frequent category would reach.
+    """
+    ensure_checkpoint_dir(spark)
+    readings = first_deliveries(lines).where(F.col(TARGET).isNotNull()).checkpoint()
+    predicted = models.predict_labels(stored.model, readings, stored.labels)
+    judged = readings.select(KEY, "file_name", TARGET).join(predicted, KEY)
+    right = F.count_if(F.col("predicted_category") == F.col(TARGET))
+    levels = judged.groupBy("file_name", TARGET).agg(F.count("*").alias("n"), right.alias("right"))
+    files = levels.groupBy("file_name").agg(
+        F.sum("n").alias("n_labelled"), F.sum("right").alias("n_correct"), F.max("n").alias("most")
+    )
+    shares = [(F.col(part) / F.col("n_labelled")).alias(name) for part, name in (("n_correct", "accuracy"), ("most", "majority_share"))]
+    return files.select("file_name", "n_labelled", "n_correct", *shares)
+
+
+def delivery_model_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored main model judged on each delivered file; trained first when none is stored."""
+    train_main_model(spark, folder)
+    return judge_deliveries(spark, stored_main_model(spark, folder), read_delivery_lines(spark, folder))
+
+
 def model_store(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the main model, loads it in a new session, and predicts with the loaded copy."""
     stored = train_main_model(spark, folder)

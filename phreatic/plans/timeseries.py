@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.dates import calendar_parts, parse_date
+from phreatic.operators.encode import vocabulary
 from phreatic.operators.timeseries import lags_long, lags_wide, month_gaps
 from phreatic.presets import NEVER_LAGGED
-from phreatic.schema import KEY, MEASUREMENT_DATE, STATION_CODE, STATION_LATITUDE, STATION_LONGITUDE, numeric_columns
+from phreatic.schema import (
+    KEY,
+    MEASUREMENT_DATE,
+    STATION_CODE,
+    STATION_LATITUDE,
+    STATION_LONGITUDE,
+    TARGET,
+    numeric_columns,
+)
 from phreatic.sources.tables import distinct_rows, read_well_readings
 
 
@@ -50,3 +59,23 @@ def station_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of whole calendar months in which a station has no reading."""
     days = read_well_readings(spark, folder).select(STATION_CODE, parse_date(F.col(MEASUREMENT_DATE)).alias("day"))
     return month_gaps(days, STATION_CODE, "day")
+
+
+def monthly_level_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stations stood at each level in every month with a reading, and their share.
+
+    A station counts once a month, at the level of its latest reading in it.
+    """
+    readings = read_well_readings(spark, folder).select(
+        KEY, STATION_CODE, TARGET, parse_date(F.col(MEASUREMENT_DATE)).alias("day")
+    ).dropna()
+    month = F.trunc("day", "month").alias("month")
+    latest = readings.groupBy(STATION_CODE, month).agg(F.max_by(TARGET, F.struct("day", KEY)).alias("level"))
+    # One row a month, with a map as long as the list of levels.
+    months = latest.groupBy("month", "level").count().groupBy("month").agg(
+        F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("counts"), F.sum("count").alias("stations")
+    )
+    levels = F.explode(F.array(*map(F.lit, vocabulary(readings, TARGET))).cast("array<string>")).alias(TARGET)
+    found = months.select("month", levels, "counts", "stations")
+    n_stations = F.coalesce(F.try_element_at("counts", F.col(TARGET)), F.lit(0))
+    return found.select("month", TARGET, n_stations.alias("n_stations"), (n_stations / F.col("stations")).alias("share"))

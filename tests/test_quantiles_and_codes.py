@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phreatic.functions.geo import distance_km
-from phreatic.operators import encode, sampling
+from phreatic.operators import encode, quantiles, sampling
 from phreatic.operators.quantiles import exact_quantiles
 from phreatic.operators.timeseries import lags_wide
 
@@ -28,11 +28,36 @@ def test_quantiles_match_numpy(spark):
     wanted = [0, 0.25, 0.5, 0.9, 1]
     found = {r.column_name: r.quantiles for r in exact_quantiles(table, table.columns, wanted).collect()}
     assert found.keys() == {"spread", "ties", "one"}
-    for name, quantiles in found.items():
-        assert np.allclose(quantiles, np.quantile([v for v in columns[name] if v is not None], wanted), rtol=1e-12)
+    for name, values in found.items():
+        assert np.allclose(values, np.quantile([v for v in columns[name] if v is not None], wanted), rtol=1e-12)
     assert exact_quantiles(table.limit(0), table.columns, wanted).count() == 0
 
 
+def test_large_spans_are_narrowed_and_never_sorted(spark, monkeypatch):
+    sizes = []
+    inside = quantiles._inside
+
+    def noted(values, spans):
+        sizes.append([span.n for span in spans])
+        return inside(values, spans)
+
+    monkeypatch.setattr(quantiles, "_inside", noted)
+    monkeypatch.setattr(quantiles, "SORTED_ROWS", 50)
+    draw = random.Random(8)
+    columns = {
+        # All values within 0.1 % of each other.
+        "close": [1000 + draw.random() for _ in range(20_000)],
+        "mostly one": [7.0 if draw.random() < 0.6 else draw.uniform(6, 8) for _ in range(20_000)],
+        "whole": [float(draw.randint(0, 5000)) for _ in range(20_000)],
+    }
+    table = spark.createDataFrame(list(zip(*columns.values(), strict=True)), [*columns]).repartition(6)
+    wanted = [0.01, 0.25, 0.5, 0.999]
+    found = {r.column_name: r.quantiles for r in exact_quantiles(table, table.columns, wanted).collect()}
+    for name, values in columns.items():
+        assert np.allclose(found[name], np.quantile(values, wanted), rtol=1e-14)
+    assert len(sizes) > 2 and max(sizes[-1]) <= 50
+
+
 def test_codes_follow_first_appearance_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(encode, "KEYS_PER_RANGE", 3)
     names = ["z", None, "a", "z", "b", "a", "", "c", "d", "b", "e"]
