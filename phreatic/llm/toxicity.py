@@ -25,6 +25,8 @@ from phreatic.sources.tables import table_path
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 20
 HELD_OUT_FOLD, FOLDS = 0, 5
+#: Texts that must have a term, or a pair of terms, before it can count.
+LEAST_TEXTS = 5
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,44 @@ def margins(machine: Machine, owners: np.ndarray, buckets: np.ndarray, texts: in
     return total
 
 
+def _surprising(hits: np.ndarray, found: np.ndarray, prior: float) -> np.ndarray:
+    """How far hits deviate from chance, or 0 where so many trials reach that by chance."""
+    deviation = np.abs(hits - found * prior) / np.sqrt(np.maximum(found, 1) * prior * (1 - prior))
+    often = found >= LEAST_TEXTS
+    return np.where(often & (deviation > np.sqrt(2 * np.log(max(often.sum(), 2)))), deviation, 0)
+
+
+def _presence(owners: np.ndarray, buckets: np.ndarray, texts: int, chosen: np.ndarray) -> np.ndarray:
+    """Which text (row) has which chosen term (column)."""
+    columns = np.full(BUCKETS, -1, dtype=np.int32)
+    columns[chosen] = np.arange(len(chosen))
+    used = columns[buckets] >= 0
+    present = np.zeros((texts, len(chosen)), dtype=np.float32)
+    present[owners[used], columns[buckets[used]]] = 1
+    return present
+
+
+def choose_terms(owners: np.ndarray, buckets: np.ndarray, labels: np.ndarray, terms: int) -> np.ndarray:
+    """Buckets of the terms that tell most about the label, alone or in a pair with another term.
+
+    Pairs are looked for among the terms that most positive texts have.
+    """
+    prior = (labels.sum() + 0.5) / (len(labels) + 1)
+    found = np.bincount(buckets, minlength=BUCKETS)
+    hits = np.bincount(buckets, labels[owners], minlength=BUCKETS)
+    strength = _surprising(hits, found, prior)
+    common = np.argsort(-hits, kind="stable")[:terms]
+    common = common[hits[common] >= LEAST_TEXTS]
+    present = _presence(owners, buckets, len(labels), common)
+    pair_hits = present[labels > 0].T @ present[labels > 0]
+    pairs = np.triu(_surprising(pair_hits, present.T @ present, prior), 1)
+    # A pair counts where it says more than either of its terms.
+    pairs[pairs <= 1.5 * np.maximum(strength[common][:, None], strength[common])] = 0
+    strength[common] = np.maximum(strength[common], np.maximum(pairs, pairs.T).max(axis=1, initial=0))
+    chosen = np.argsort(-strength, kind="stable")[:terms]
+    return np.sort(chosen[strength[chosen] > 0])
+
+
 def fit_machine(
     owners: np.ndarray,
     buckets: np.ndarray,
@@ -68,24 +108,16 @@ def fit_machine(
     penalty: float = 1e-4,
     seed: int = 7,
 ) -> Machine:
-    """Fit on distinct (text, bucket) pairs. Uses the terms whose presence tells most about the label."""
+    """Fit on distinct (text, bucket) pairs, with the terms that ``choose_terms`` finds."""
     positive, count = labels.sum(), len(labels)
     prior = (positive + 0.5) / (count + 1)
     bias = float(np.log(prior / (1 - prior)))
-    found = np.bincount(buckets, minlength=BUCKETS)
-    hits = np.bincount(buckets, labels[owners], minlength=BUCKETS)
-    deviation = (hits - found * prior) / np.sqrt(np.maximum(found, 1) * prior * (1 - prior))
-    # A few texts can agree by chance: with this many terms, only clear deviations count.
-    clear = (found >= 5) & (np.abs(deviation) > np.sqrt(2 * np.log(max((found >= 5).sum(), 2))))
-    chosen = np.flatnonzero(clear)
-    chosen = np.sort(chosen[np.argsort(-np.abs(deviation[chosen]), kind="stable")][:terms])
+    chosen = choose_terms(owners, buckets, labels, terms)
     positions = np.full(BUCKETS, -1, dtype=np.int32)
     positions[chosen] = np.arange(len(chosen))
     if not len(chosen) or not 0 < positive < count:
         return Machine(positions, bias, np.zeros(len(chosen)), np.zeros((len(chosen), factors)))
-    present = np.zeros((count, len(chosen)), dtype=np.float32)
-    used = positions[buckets] >= 0
-    present[owners[used], positions[buckets[used]]] = 1
+    present = _presence(owners, buckets, count, chosen)
     random = np.random.default_rng(seed)
     state = [np.array([bias]), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), factors))]
     first, second, step = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state], 0
