@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from phreatic.schema import KEY, METEO_COLUMNS
+from phreatic.schema import KEY, METEO_COLUMNS, READINGS_SCHEMA
+from phreatic.session import shared_path
 from phreatic.sources import deliveries
-from phreatic.sources.tables import read_delivery_lines
+from phreatic.sources.csv_files import read_csv, write_csv
+from phreatic.sources.tables import distinct_well_readings, read_delivery_lines
 
 
 def csv_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +31,6 @@ def csv_scan_columns(spark: SparkSession, folder: str) -> DataFrame:
 def readings_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct labelled readings written as headed CSV below the shared folder and read
     back with the fixed schema; equals the distinct readings, NaN read back as NULL."""
-    import os
-
-    from phreatic.schema import READINGS_SCHEMA
-    from phreatic.session import fingerprint, shared_path
-    from phreatic.sources.csv_files import read_csv, write_csv
-    from phreatic.sources.tables import distinct_well_readings
-
-    path = shared_path(spark, "csv", fingerprint(os.path.abspath(folder)), "well_readings")
+    path = shared_path(spark, "csv", uuid4().hex, "well_readings")
     write_csv(distinct_well_readings(spark, folder), path)
     return read_csv(spark, path, READINGS_SCHEMA, na_tokens=())
