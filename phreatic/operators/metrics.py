@@ -6,7 +6,7 @@ classes, so only one aggregation touches the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.presets import MONTH_STAND_IN, STAND_IN_DEFAULT
@@ -19,59 +19,65 @@ def stand_in_prediction(month: Column) -> Column:
 
 
 def confusion_counts(df: DataFrame, true_col: str, pred_col: str) -> DataFrame:
-    """Counts by (true, predicted), with every ordered pair of seen classes, zeros included."""
-    counts = df.groupBy(F.col(true_col).alias("true_category"), F.col(pred_col).alias("predicted_category")).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    classes = (
-        counts.select(F.col("true_category").alias("c"))
-        .union(counts.select(F.col("predicted_category").alias("c")))
-        .distinct()
-    )
-    labels = F.collect_set("c")
-    grid = classes.agg(labels.alias("cs")).select(
-        F.explode("cs").alias("true_category"), F.col("cs")
-    ).select("true_category", F.explode("cs").alias("predicted_category"))
-    return grid.join(counts, ["true_category", "predicted_category"], "left").select(
-        "true_category", "predicted_category", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
+    """Counts by (true, predicted), with every ordered pair of seen classes, zeros included.
+
+    Rows without a true or a predicted class are left out.
+    """
+    true, predicted = F.col(true_col), F.col(pred_col)
+    cells = (
+        df.where(true.isNotNull() & predicted.isNotNull())
+        .groupBy(true.alias("true_category"), predicted.alias("predicted_category"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+    seen = F.array_union(F.collect_set("true_category"), F.collect_set("predicted_category"))
+    table = cells.agg(seen.alias("classes"), F.collect_list(F.struct(*cells.columns)).alias("cells"))
+
+    def empty_cells(true_class: Column) -> Column:
+        return F.transform(
+            "classes",
+            lambda c: F.struct(
+                true_class.alias("true_category"), c.alias("predicted_category"), F.lit(0).cast("long").alias("n_rows")
+            ),
+        )
+
+    padded = F.concat("cells", F.flatten(F.transform("classes", empty_cells)))
+    return table.select(F.inline(padded)).groupBy("true_category", "predicted_category").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def classification_report(confusion: DataFrame) -> DataFrame:
     """Per-class precision, recall, F1 and support, then macro and weighted averages."""
-    per = confusion.groupBy(F.col("true_category").alias("class_label")).agg(
-        F.sum(F.when(F.col("true_category") == F.col("predicted_category"), F.col("n_rows")).otherwise(0)).alias("tp"),
-        F.sum("n_rows").alias("support"),
+    true, predicted, n = F.col("true_category"), F.col("predicted_category"), F.col("n_rows")
+    none = F.lit(0).cast("long")
+    as_true = F.struct(
+        true.alias("class_label"), n.alias("support"), none.alias("chosen"), F.when(true == predicted, n).otherwise(none).alias("correct")
     )
-    predicted = confusion.groupBy(F.col("predicted_category").alias("class_label")).agg(F.sum("n_rows").alias("pred"))
-    joined = per.join(predicted, "class_label", "full")
-    tp, sup, pred = F.coalesce("tp", F.lit(0)), F.coalesce("support", F.lit(0)), F.coalesce("pred", F.lit(0))
-    precision = F.when(pred > 0, tp / pred).otherwise(F.lit(0.0))
-    recall = F.when(sup > 0, tp / sup).otherwise(F.lit(0.0))
-    classes = joined.select(
-        "class_label", precision.alias("precision"), recall.alias("recall"), sup.cast("long").alias("support")
-    ).withColumn(
-        "f1",
-        F.when(F.col("precision") + F.col("recall") > 0, 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(F.lit(0.0)),
+    as_predicted = F.struct(predicted.alias("class_label"), none.alias("support"), n.alias("chosen"), none.alias("correct"))
+    sums = confusion.select(F.inline(F.array(as_true, as_predicted))).groupBy("class_label").agg(
+        *[F.sum(name).alias(name) for name in ("support", "chosen", "correct")]
     )
-    total = F.sum("support").over(Window.partitionBy())
-    weighted = classes.select("*", total.alias("_all"))
-    averages = weighted.agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
-        (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
-        (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"),
-        F.sum("support").cast("long").alias("n"),
-    )
-    avg_rows = averages.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("macro avg").alias("class_label"), F.col("mp").alias("precision"), F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("n").alias("support")),
-                F.struct(F.lit("weighted avg").alias("class_label"), F.col("wp").alias("precision"), F.col("wr").alias("recall"), F.col("wf").alias("f1"), F.col("n").alias("support")),
-            )
-        )
-    )
-    return classes.select("class_label", "precision", "recall", "f1", "support").unionByName(avg_rows)
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    # F1 is 2 correct / (support + chosen), the harmonic mean of precision and recall.
+    scores = {
+        "precision": ratio(F.col("correct"), F.col("chosen")),
+        "recall": ratio(F.col("correct"), F.col("support")),
+        "f1": ratio(2 * F.col("correct"), F.col("support") + F.col("chosen")),
+    }
+    classes = sums.select("class_label", *[score.alias(name) for name, score in scores.items()], "support")
+    total = F.sum("support")
+    averages = {
+        "macro avg": {name: F.avg(name) for name in scores},
+        "weighted avg": {name: F.try_divide(F.sum(F.col(name) * F.col("support")), total) for name in scores},
+    }
+    rows = [
+        F.struct(F.lit(label).alias("class_label"), *[mean.alias(name) for name, mean in means.items()], total.alias("support"))
+        for label, means in averages.items()
+    ]
+    # As many entries as there are classes.
+    table = classes.agg(F.concat(F.collect_list(F.struct(*classes.columns)), F.array(*rows)).alias("rows"))
+    return table.select(F.inline("rows"))
 
 
 def accuracy(df: DataFrame, true_col: str, pred_col: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.dates import calendar_parts, parse_date
 from phreatic.operators.encode import vocabulary
+from phreatic.operators.forecast import seasonal_forecast
 from phreatic.operators.timeseries import lags_long, lags_wide, month_gaps
-from phreatic.presets import NEVER_LAGGED
+from phreatic.presets import FORECAST_MONTHS, NEVER_LAGGED
 from phreatic.schema import (
     KEY,
     MEASUREMENT_DATE,
@@ -18,7 +22,7 @@ from phreatic.schema import (
     TARGET,
     numeric_columns,
 )
-from phreatic.sources.tables import distinct_rows, read_well_readings
+from phreatic.sources.tables import distinct_rows, distinct_well_readings, read_well_readings
 
 
 def lagged_columns(df: DataFrame) -> list[str]:
@@ -79,3 +83,10 @@ def monthly_level_bulletin(spark: SparkSession, folder: str) -> DataFrame:
     found = months.select("month", levels, "counts", "stations")
     n_stations = F.coalesce(F.try_element_at("counts", F.col(TARGET)), F.lit(0))
     return found.select("month", TARGET, n_stations.alias("n_stations"), (n_stations / F.col("stations")).alias("share"))
+
+
+def level_forecast(spark: SparkSession, folder: str, months: Sequence[date] = FORECAST_MONTHS) -> DataFrame:
+    """The level category to expect of each station in each month, from readings before it."""
+    readings = distinct_well_readings(spark, folder, [KEY, STATION_CODE, MEASUREMENT_DATE, TARGET])
+    dated = readings.withColumn("day", parse_date(F.col(MEASUREMENT_DATE)))
+    return seasonal_forecast(dated, STATION_CODE, "day", TARGET, months)

@@ -6,6 +6,8 @@ labels are matched byte for byte.
 
 from __future__ import annotations
 
+from datetime import date
+
 # Weather range edges, written as they appear in the range labels "lo-hi".
 # Each range is [lo, hi); values outside the edges get no range.
 TMIN_EDGES = ("-30", "5", "10", "15", "20", "40")
@@ -91,3 +93,6 @@ SEED = 42
 GRID_NUM_TREES = (100, 150)
 GRID_MAX_DEPTHS = (None, 3, 10, 15)
 GRID_FOLDS = 3
+
+# Months whose level is forecast: the last month on record as a check, and the one after it.
+FORECAST_MONTHS = (date(2023, 12, 1), date(2024, 1, 1))
