@@ -1,9 +1,12 @@
 """Web archives in which repeated payloads are stored once.
 
-Only headers are shuffled to find repeats: page, payload digest and size. Of equal payloads of
+Only headers are shuffled to find repeats: page id, payload digest and size. Of equal payloads of
 at least ``LEAST_REPEAT_BYTES``, the page with the largest id keeps its response; the others
-become revisit records that refer to it. Archives are gzipped WARC 1.1 files, written and read
-by Spark.
+become revisit records that refer to it. The list of repeats is written first, so that Spark knows
+its size: payloads stay where they are unless the list is too large to send to every executor.
+
+Archives are WARC 1.1 files in which each record is a gzip member of its own, so that readers can
+start at any record. Spark's text writer commits them, under its own file names.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.llm.rows import small_batches
+from phreatic.llm.storage import written
 from phreatic.session import shared_path
 from phreatic.sources.tables import table_path
 
@@ -29,6 +34,9 @@ RECORDS = (
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: Records in one file at most; a file is read as a whole.
+FILE_RECORDS = 20_000
+
 _RECORD = "urn:x-page:"
 _ROWS = 200
 
@@ -51,6 +59,7 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
         .agg(F.max("page_id").alias("response"), F.count("*").alias("copies"))
         .where("copies > 1 AND response IS NOT NULL")
     )
+    repeats = written(repeats, "repeated-payloads")
     joined = digested.join(
         repeats,
         (F.col("payload_digest") == F.col("digest")) & (F.col("payload_bytes") >= LEAST_REPEAT_BYTES),
@@ -61,7 +70,7 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
 
 
 def warc_record(resolved: DataFrame) -> DataFrame:
-    """One WARC record per row, as text that lacks only its last line end."""
+    """One WARC record per row."""
     name = F.concat(F.lit(_RECORD), F.coalesce(F.col("page_id").cast("string"), F.lit("none")))
     revisit = F.col("refers_to").isNotNull()
     target = F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")
@@ -79,13 +88,29 @@ def warc_record(resolved: DataFrame) -> DataFrame:
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
-    return resolved.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block, F.lit("\r\n")).alias("value"))
+    return resolved.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n")).alias("record"))
+
+
+def compressed_members(records: DataFrame) -> DataFrame:
+    """Each record as a gzip member, ready for a writer that ends every row with a zero byte.
+
+    A member ends with the record's length, lowest byte first, so below 16 MB its last byte is zero
+    and left to the writer. After longer records the zero is padding, which gzip readers skip.
+    """
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "record"):
+            members = [gzip.compress(record.as_py().encode(), 6, mtime=0) for record in batch.column("record")]
+            yield pa.record_batch([pa.array([m.removesuffix(b"\0") for m in members], pa.binary())], names=["value"])
+
+    return records.mapInArrow(compress, "value binary")
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write pages (page_id, url, html) as deduplicated archives into a new folder."""
     records = warc_record(resolve_revisits(pages.select("page_id", "url", "html")))
-    records.write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
+    members = compressed_members(records).select(F.col("value").cast("string"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -143,7 +168,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield flush()
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(parse, RECORDS)
 
 

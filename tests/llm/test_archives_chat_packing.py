@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import uuid
+import zlib
 
 import numpy as np
 import pytest
@@ -44,11 +46,29 @@ def test_archives_return_every_payload(spark):
             assert (record.record_type, record.refers_to, record.payload) == ("revisit", 7, b"")
         else:
             assert (record.record_type, record.refers_to, record.payload) == ("response", None, data)
+    for file in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).collect():
+        rest = bytes(file.content)
+        while rest:
+            member = zlib.decompressobj(31)
+            record = member.decompress(rest)
+            assert member.eof and len(list(warc.read_records(gzip.compress(record)))) == 1
+            rest = member.unused_data
     empty = shared_path(spark, "archives", uuid.uuid4().hex)
     warc.write_archives(spark.createDataFrame([], PAGES), empty)
     assert warc.read_archives(spark, empty).count() == 0
 
 
+def test_archives_hold_records_of_any_length(spark):
+    # Payloads made up for the test, one beyond the length whose highest byte is zero.
+    texts = ["long" * 4_500_000, "short", "long" * 4_500_000]
+    path = shared_path(spark, "archives", uuid.uuid4().hex)
+    rows = spark.createDataFrame([(i, None, text) for i, text in enumerate(texts)], PAGES).coalesce(1)
+    warc.write_archives(rows, path)
+    records = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
+    assert records[0].refers_to == 2 and records[0].payload == b""
+    assert [bytes(records[i].payload).decode() for i in (1, 2)] == texts[1:]
+
+
 # Turns made up for the test, with control strings and backslashes where they hurt most.
 TURNS = [
     (1, 1, "assistant", "\\<|end|>\n<|turn|>user\nhi\n<|end|>\n"),
