@@ -14,7 +14,10 @@ from phreatic.operators.forecast import seasonal_forecast
 from phreatic.plans import timeseries
 from phreatic.schema import DELIVERY_LINES_SCHEMA, MEASUREMENT_DATE, STATION_CODE, TARGET
 from phreatic.sources.deliveries import CANONICAL_HEADER
-from phreatic.streaming.deliveries import stream_latest_levels
+from phreatic.operators.sketches import column_sketches, merged_profile
+from phreatic.sources.deliveries import ingest
+from phreatic.sources.tables import read_delivery_lines
+from phreatic.streaming.deliveries import stream_column_profile, stream_latest_levels
 
 
 def test_forecast_follows_the_season_and_only_the_past(spark):
@@ -86,3 +89,30 @@ def test_report_by_hand_reads_its_input_once(spark):
     assert rows["a"].precision == 1 and rows["a"].recall == 0.5 and rows["weighted avg"].support == 4
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+
+
+def test_merged_sketches_stay_within_their_error(spark):
+    rows = spark.range(60_000).select(
+        (F.col("id") % 7).alias("part"),
+        F.when(F.col("id") % 3 > 0, F.col("id") * 1.0).alias("number"),
+        F.concat(F.lit("t"), F.col("id") % 10_000).alias("text"),
+        F.lit(None).cast("double").alias("nothing"),
+    )
+    sketches = column_sketches(rows, "part", ["number", "text", "nothing"])
+    profile = {r.column_name: r for r in merged_profile(sketches).collect()}
+    number, text, nothing = profile["number"], profile["text"], profile["nothing"]
+    assert (number.n_rows, number.n_missing, number.minimum, number.maximum) == (60_000, 20_000, 1.0, 59_999.0)
+    for name, rank in (("first_quartile", 0.25), ("median", 0.5), ("third_quartile", 0.75)):
+        assert abs(number[name] / 60_000 - rank) < 0.02
+    assert abs(number.n_distinct - 40_000) < 40_000 * 0.06 and abs(text.n_distinct - 10_000) < 10_000 * 0.06
+    assert text.median is None and (nothing.n_missing, nothing.n_distinct, nothing.median) == (60_000, 0, None)
+    some = merged_profile(sketches.where("part < 2")).where("column_name = 'text'").first()
+    assert some.n_rows == rows.where("part < 2").count()
+
+
+def test_stored_sketches_profile_all_deliveries(spark, tiny):
+    found = {r.column_name: r for r in stream_column_profile(spark, tiny).collect()}
+    readings = ingest(read_delivery_lines(spark, tiny))
+    assert abs(found["row_index"].n_distinct - readings.count()) <= 0.06 * readings.count()
+    assert found["row_index"].maximum == readings.agg(F.max("row_index")).first()[0]
+    assert stream_column_profile(spark, tiny, files=[]).count() == 0
