@@ -17,7 +17,7 @@ from phreatic.sources.deliveries import CANONICAL_HEADER
 from phreatic.operators.sketches import column_sketches, merged_profile
 from phreatic.sources.deliveries import ingest
 from phreatic.sources.tables import read_delivery_lines
-from phreatic.streaming.deliveries import stream_column_profile, stream_latest_levels
+from phreatic.streaming.deliveries import line_stream, stream_column_profile, stream_latest_levels
 
 
 def test_forecast_follows_the_season_and_only_the_past(spark):
@@ -116,3 +116,18 @@ def test_stored_sketches_profile_all_deliveries(spark, tiny):
     assert abs(found["row_index"].n_distinct - readings.count()) <= 0.06 * readings.count()
     assert found["row_index"].maximum == readings.agg(F.max("row_index")).first()[0]
     assert stream_column_profile(spark, tiny, files=[]).count() == 0
+
+
+def test_small_delivery_files_share_a_batch(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    read_delivery_lines(spark, tiny).repartition(6).write.parquet(f"{folder}/reading_csv_lines.parquet")
+    batches = []
+    query = (
+        line_stream(spark, folder)
+        .writeStream.option("checkpointLocation", tempfile.mkdtemp(prefix="progress-"))
+        .foreachBatch(lambda batch, _: batches.append(batch.count()))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert batches == [read_delivery_lines(spark, tiny).count()]
