@@ -15,3 +15,4 @@ def test_profiles_of_numbers_leave_text_unread(spark, tmp_path):
     assert KEY in read and not [name for name in text_columns(READINGS_SCHEMA, exclude=()) if name in read]
     found = {row.column_name: row["count"] for row in described.collect()}
     assert found["meteo_rain_height"] == 3
+    assert {row.column_name: row["median"] for row in profiling.column_medians(spark, str(tmp_path)).collect()} == {"meteo_rain_height": 1.5}
