@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 
-from phreatic.session import ensure_checkpoint_dir, shared_path
+from phreatic.session import ensure_checkpoint_dir, written
+
+__all__ = ["stored", "written"]
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -16,13 +16,3 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(rows.sparkSession)
     return rows.checkpoint(eager=True)
-
-
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table in the shared folder and read it.
-
-    Unlike a checkpoint the table has a known size, by which Spark chooses later joins.
-    """
-    path = shared_path(rows.sparkSession, name, uuid4().hex)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
