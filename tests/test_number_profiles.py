@@ -16,3 +16,9 @@ def test_profiles_of_numbers_leave_text_unread(spark, tmp_path):
     found = {row.column_name: row["count"] for row in described.collect()}
     assert found["meteo_rain_height"] == 3
     assert {row.column_name: row["median"] for row in profiling.column_medians(spark, str(tmp_path)).collect()} == {"meteo_rain_height": 1.5}
+
+
+def test_repair_report_shuffles_readings_once(spark, tiny):
+    """Both profiles and the mean depths read one stored table of distinct readings."""
+    files = profiling.profile_repair_report(spark, tiny).inputFiles()
+    assert files and all("/readings/" in file for file in files)
