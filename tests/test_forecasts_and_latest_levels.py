@@ -17,7 +17,7 @@ from phreatic.sources.deliveries import CANONICAL_HEADER
 from phreatic.operators.sketches import column_sketches, merged_profile
 from phreatic.sources.deliveries import ingest
 from phreatic.sources.tables import read_delivery_lines
-from phreatic.streaming.deliveries import line_stream, stream_column_profile, stream_latest_levels
+from phreatic.streaming.deliveries import STATE_PARTS, line_stream, state_on_disk, stream_column_profile, stream_latest_levels
 
 
 def test_forecast_follows_the_season_and_only_the_past(spark):
@@ -131,3 +131,16 @@ def test_small_delivery_files_share_a_batch(spark, tiny):
     )
     query.awaitTermination()
     assert batches == [read_delivery_lines(spark, tiny).count()]
+
+
+def test_stream_state_has_few_parts_whatever_the_session_says(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:
+        for asked, given in ((2000, STATE_PARTS), (4, 4)):
+            spark.conf.set(setting, asked)
+            with state_on_disk(spark):
+                assert int(spark.conf.get(setting)) == given
+            assert int(spark.conf.get(setting)) == asked
+    finally:
+        spark.conf.set(setting, before)
