@@ -3,7 +3,8 @@
 Points and sites get positions in space, and space is cut into cubes. A point meets the sites in
 its cube and in the cubes around it. No way over the ground is shorter than the straight line, so
 a site found within one cube length is the nearest of all. Points without one go on to cubes
-four times as long, until a cube is longer than the Earth is wide.
+four times as long, until a cube is longer than the Earth is wide. Where sites crowd, the first
+cubes are shorter, so that a point meets no more of them in a larger table.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from phreatic.functions.geo import WGS84_A, WGS84_F, geodesic_km
 from phreatic.session import ensure_checkpoint_dir
 
-#: Length of the first cubes in km, and how much longer the next ones are.
+#: Greatest length of the first cubes in km, and how much longer the next ones are.
 FIRST_KM = 8.0
 GROWTH = 4
+#: Sites that share the first cube of a site, on average.
+CROWD = 256
 #: No two points of the ellipsoid are further apart in space.
 WIDEST_KM = 2 * WGS84_A / 1000
 
@@ -30,6 +33,16 @@ def _cube(latitude: Column, longitude: Column, size: float) -> list[Column]:
     return [F.floor(axis / size) for axis in axes]
 
 
+def first_length(sites: DataFrame) -> float:
+    """Length in km of the first cubes: short enough for a site to share its cube with few others."""
+    sizes = sites.groupBy(*_cube(F.col("site_latitude"), F.col("site_longitude"), FIRST_KM)).agg(F.count("*").cast("double").alias("n"))
+    crowd, size = sizes.agg(F.try_divide(F.sum(F.col("n") ** 2), F.sum("n"))).first()[0] or 0, FIRST_KM
+    while crowd > CROWD:
+        # Sites lie on a surface, so their number in a cube follows the square of its length.
+        crowd, size = crowd / GROWTH**2, size / GROWTH
+    return size
+
+
 def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Each row of ``points`` with the nearest row of ``sites``, both distinct (longitude, latitude) in degrees.
 
@@ -39,7 +52,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(points.sparkSession)
     axes = ["x", "y", "z"]
     sites = sites.select(F.col("longitude").alias("site_longitude"), F.col("latitude").alias("site_latitude")).checkpoint()
-    waiting, size, found = points.select("longitude", "latitude").checkpoint(), FIRST_KM, []
+    waiting, size, found = points.select("longitude", "latitude").checkpoint(), first_length(sites), []
     while True:
         own = _cube(F.col("latitude"), F.col("longitude"), size)
         around = waiting

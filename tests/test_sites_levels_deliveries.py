@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.geo import distance_km
 from phreatic.operators import models
-from phreatic.operators.nearest import nearest_sites
+from phreatic.operators.nearest import FIRST_KM, first_length, nearest_sites
 from phreatic.plans import features, ingest, modeling, timeseries
 from phreatic.schema import KEY, STATION_CODE, TARGET
 
@@ -35,6 +35,19 @@ def test_nearest_sites_equal_all_pairs(spark):
     assert [tuple(r) for r in nothing] == [(1.0, 2.0, None, None, None)]
 
 
+def test_crowded_sites_are_searched_in_shorter_cubes(spark):
+    random = np.random.default_rng(8)
+    sites = np.concatenate([random.uniform([2, 46], [2.05, 46.04], (3000, 2)), random.uniform([1, 45], [3, 47], (50, 2))])
+    points = np.concatenate([random.uniform([2, 46], [2.05, 46.04], (20, 2)), random.uniform([1, 45], [3, 47], (20, 2))])
+    frame = spark.createDataFrame(sites.tolist(), "site_longitude double, site_latitude double")
+    assert first_length(frame) < FIRST_KM == first_length(frame.limit(50)) == first_length(frame.limit(0))
+    found = nearest_sites(spark.createDataFrame(points.tolist(), PLACE), frame.toDF("longitude", "latitude"))
+    nearest = {(r.longitude, r.latitude): r.distance_km for r in found.collect()}
+    for longitude, latitude in points.tolist():
+        km = distance_km(*(np.full(len(sites), v) for v in (latitude, longitude)), sites[:, 1], sites[:, 0])
+        assert abs(nearest[longitude, latitude] - km.min()) < 1e-6
+
+
 def test_nearest_of_all_sites_is_no_further_than_of_the_listed_ones(spark, tiny):
     found = features.nearest_withdrawal_site(spark, tiny)
     stations = features.station_features(spark, tiny).join(features.nearest_site_distance(spark, tiny), KEY)
